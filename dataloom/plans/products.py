@@ -200,20 +200,21 @@ def auth_table(auths: DataFrame, codes: CodeTables, date: str | None = WORKING_D
     return decode_auths(select_partition(auths, date), codes)
 
 
-def credit_card_transaction_data(auths: DataFrame, cards: DataFrame, merchants: DataFrame,
-                                 **join_options) -> DataFrame:
-    """The nested card-analytics product: auth_table rows with their card, merchant and customer.
+def join_card_analytics(auths: DataFrame, cards: DataFrame, merchants: DataFrame, **join_options) -> DataFrame:
+    """auth_table rows left-joined to cards (on token) and merchants (on merchant id), flat.
 
-    ``auths`` is auth_table output; ``cards`` and ``merchants`` are the
-    cc_customer_data and core_merchants rows the join may see (all loaded
-    days). Both joins are left joins, so a card or merchant listed on several
-    days repeats the transaction. The card token comes from the
-    authorization; the merchant id from the merchant side (null when unmatched).
+    Card columns are prefixed ``c__`` and merchant columns ``m__``; the
+    ``c__matched`` and ``m__matched`` markers are true where the join found a row.
     """
-    c = cards.select(*[F.col(x).alias(f"c__{x}") for x in schemas.CARD_COLUMNS])
-    m = merchants.select(*[F.col(x).alias(f"m__{x}") for x in schemas.MERCHANT_COLUMNS])
+    c = cards.select(*[F.col(x).alias(f"c__{x}") for x in schemas.CARD_COLUMNS], F.lit(True).alias("c__matched"))
+    m = merchants.select(*[F.col(x).alias(f"m__{x}") for x in schemas.MERCHANT_COLUMNS],
+                         F.lit(True).alias("m__matched"))
     joined = skew_safe_left_join(auths, c, "cc_token", "c__token", **join_options)
-    joined = skew_safe_left_join(joined, m, "merchant_id", "m__merchant_id", **join_options)
+    return skew_safe_left_join(joined, m, "merchant_id", "m__merchant_id", **join_options)
+
+
+def nest_card_analytics(joined: DataFrame) -> DataFrame:
+    """The nested product shape: event, card, merchant and customer structs."""
     event = F.struct(
         F.struct(F.col("card_read_type").alias("code"), "entry_mode").alias("card_read_type"),
         F.struct("trans_type", "value").alias("trans_type"),
@@ -233,6 +234,27 @@ def credit_card_transaction_data(auths: DataFrame, cards: DataFrame, merchants:
                          null_long().alias("version"), "ingest_date")
 
 
+def credit_card_transaction_data(auths: DataFrame, cards: DataFrame, merchants: DataFrame,
+                                 **join_options) -> DataFrame:
+    """The nested card-analytics product: auth_table rows with their card, merchant and customer.
+
+    ``auths`` is auth_table output; ``cards`` and ``merchants`` are the
+    cc_customer_data and core_merchants rows the join may see (all loaded
+    days). Both joins are left joins, so a card or merchant listed on several
+    days repeats the transaction. The card token comes from the
+    authorization; the merchant id from the merchant side (null when unmatched).
+    """
+    return nest_card_analytics(join_card_analytics(auths, cards, merchants, **join_options))
+
+
+def card_match_counts(joined: DataFrame) -> DataFrame:
+    """Per ingest date: joined rows, rows with no card and rows with no merchant."""
+    return joined.groupBy("ingest_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("c__matched").isNull(), 1)).alias("no_card"),
+        F.count(F.when(F.col("m__matched").isNull(), 1)).alias("no_merchant"))
+
+
 # ---------------------------------------------------------------- runs over a folder of tables
 
 def _write_and_read(warehouse: Warehouse, df: DataFrame, name: str, date: str | None) -> DataFrame:
@@ -305,12 +327,22 @@ def run_auth_table(spark: SparkSession, root: str, date: str = WORKING_DATE) ->
     return _write_and_read(wh, df, "auth_table", date)
 
 
-def card_analytics_for_all_days(spark: SparkSession, root: str, **join_options) -> DataFrame:
-    """credit_card_transaction_data for every valid arrival day, joined to every loaded card and merchant."""
+def card_analytics_joined_all_days(spark: SparkSession, root: str, **join_options) -> DataFrame:
+    """The flat card-analytics join for every valid arrival day, against every loaded card and merchant."""
     auths = auth_table(read_table(spark, root, "raw_auths"), CodeTables.read(spark, root), None)
     cards = cc_customer_data(read_table(spark, root, "raw_cards"), None)
     merchants = core_merchants(read_table(spark, root, "raw_merchants"), read_table(spark, root, "mcc_codes"), None)
-    return credit_card_transaction_data(auths, cards, merchants, **join_options)
+    return join_card_analytics(auths, cards, merchants, **join_options)
+
+
+def card_analytics_for_all_days(spark: SparkSession, root: str, **join_options) -> DataFrame:
+    """credit_card_transaction_data for every valid arrival day."""
+    return nest_card_analytics(card_analytics_joined_all_days(spark, root, **join_options))
+
+
+def run_card_analytics_match_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per valid arrival day: analytics rows, and those whose card or merchant found no match."""
+    return card_match_counts(card_analytics_joined_all_days(spark, root))
 
 
 def run_credit_card_transaction_data(spark: SparkSession, root: str, date: str = WORKING_DATE) -> DataFrame:

@@ -18,6 +18,7 @@ from dataloom.operators.dedupe import keep_first
 from dataloom.operators.joins import CodeLookup, decode_codes, lookup_join, skew_safe_left_join
 from dataloom.operators.protect import detokenize, issue_keys, rows_without_keys, tokenize
 from dataloom.operators.shape import fill_defaults, history_of, select_partition
+from dataloom.operators.spatial import points_in_polygons
 from dataloom.plans.calendar import WORKING_DATE
 from dataloom.sources.feeds import CodeTables, read_table
 from dataloom.sources.tables import Warehouse
@@ -353,3 +354,56 @@ def run_credit_card_transaction_data(spark: SparkSession, root: str, date: str =
     merchants = core_merchants(read_table(spark, root, "raw_merchants"), read_table(spark, root, "mcc_codes"), None)
     return _write_and_read(wh, credit_card_transaction_data(auths, cards, merchants),
                            "credit_card_transaction_data", date)
+
+
+# ---------------------------------------------------------------- locations
+
+ZIP_AREA_COLUMNS = {"zip_code": "za_zip_code", "city": "za_city", "state_name": "za_state_name",
+                    "zip_code_geom": "za_geom"}
+
+
+def _zip_areas(zip_areas: DataFrame) -> DataFrame:
+    return zip_areas.select(*[F.col(k).alias(v) for k, v in ZIP_AREA_COLUMNS.items()])
+
+
+def merchants_in_zip_areas(merchants: DataFrame, zip_areas: DataFrame) -> DataFrame:
+    """Each merchant row joined to the postal polygons strictly containing its location."""
+    joined = points_in_polygons(merchants, _zip_areas(zip_areas), "longitude", "latitude", "za_geom")
+    return joined.select("merchant_id", "dt", F.col("za_zip_code").alias("zip_code"),
+                         F.col("za_city").alias("city"), F.col("za_state_name").alias("state_name"))
+
+
+def geocoded_merchants(merchants: DataFrame, mcc_codes: DataFrame, zip_areas: DataFrame,
+                       date: str | None = WORKING_DATE) -> DataFrame:
+    """core_merchants rows inside a postal polygon, with null city, state and zip taken from it.
+
+    Rows in no polygon are dropped; a row inside k polygons appears k times.
+    Present values (blanks included) are kept.
+    """
+    core = core_merchants(merchants, mcc_codes, date)
+    joined = points_in_polygons(core, _zip_areas(zip_areas), "longitude", "latitude", "za_geom")
+    filled = joined.withColumns({
+        "city": F.coalesce(F.col("city"), F.col("za_city")),
+        "state": F.coalesce(F.col("state"), F.col("za_state_name")),
+        "zip": F.coalesce(F.col("zip"), F.col("za_zip_code")),
+    })
+    return filled.select(*schemas.MERCHANT_COLUMNS, *MCC_FIELDS.values(), "ingest_date")
+
+
+def geohash_customers(customers: DataFrame, precision: int = 12) -> DataFrame:
+    """Every customer row (all days, copies kept) with its WKT point and geohash."""
+    located = with_geohash(customers, "longitude", "latitude", "geohash", precision)
+    return located.select("client_id", "dt", wkt_point("longitude", "latitude").alias("wkt"), "geohash")
+
+
+def run_merchants_in_zip_areas(spark: SparkSession, root: str) -> DataFrame:
+    return merchants_in_zip_areas(read_table(spark, root, "raw_merchants"), read_table(spark, root, "zip_areas"))
+
+
+def run_geocoded_merchants(spark: SparkSession, root: str, date: str = WORKING_DATE) -> DataFrame:
+    return geocoded_merchants(read_table(spark, root, "raw_merchants"), read_table(spark, root, "mcc_codes"),
+                              read_table(spark, root, "zip_areas"), date)
+
+
+def run_geohash_customers(spark: SparkSession, root: str) -> DataFrame:
+    return geohash_customers(read_table(spark, root, "raw_customers"))

@@ -23,18 +23,23 @@ OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
 IP_TEXT = rf"^{OCTET}\.{OCTET}\.{OCTET}\.{OCTET}\z"
 
 
-def _matches(pattern: str):
-    return lambda v: v.rlike(pattern)
+def _guarded(guard, pattern: str):
+    """A regex test behind a cheap length or character check, so most values skip the regex."""
+    return lambda v: guard(v) & v.rlike(pattern)
 
 
-# Info type -> predicate on the trimmed text; the level each type implies.
+# Info type -> predicate on the trimmed text.
 DETECTORS = {
-    "US_SOCIAL_SECURITY_NUMBER": _matches(SSN_TEXT),
-    "CREDIT_CARD_NUMBER": lambda v: v.rlike(CARD_NUMBER_TEXT) & F.call_function("luhn_check", v),
-    "EMAIL_ADDRESS": _matches(EMAIL_TEXT),
-    "PHONE_NUMBER": _matches(PHONE_TEXT),
-    "IP_ADDRESS": _matches(IP_TEXT),
+    "US_SOCIAL_SECURITY_NUMBER": _guarded(lambda v: F.length(v).isin(9, 11), SSN_TEXT),
+    "CREDIT_CARD_NUMBER": lambda v: (F.length(v).between(13, 19) & v.rlike(CARD_NUMBER_TEXT)
+                                     & F.call_function("luhn_check", v)),
+    "EMAIL_ADDRESS": _guarded(lambda v: F.instr(v, "@") > 1, EMAIL_TEXT),
+    "PHONE_NUMBER": _guarded(lambda v: F.length(v).isin(12, 14, 15), PHONE_TEXT),
+    "IP_ADDRESS": _guarded(lambda v: F.length(v).between(7, 15) & (F.instr(v, ".") > 0), IP_TEXT),
 }
+# Detectors that can accept text made only of digits (the text of an integer).
+DIGIT_DETECTORS = ("US_SOCIAL_SECURITY_NUMBER", "CREDIT_CARD_NUMBER")
+# The level each info type implies.
 LEVELS = {
     "US_SOCIAL_SECURITY_NUMBER": "HIGH",
     "CREDIT_CARD_NUMBER": "HIGH",
@@ -42,23 +47,33 @@ LEVELS = {
     "PHONE_NUMBER": "MODERATE",
     "IP_ADDRESS": "MODERATE",
 }
+INTEGER_TYPES = ("bigint", "int", "smallint", "tinyint")
+# A double's text always holds a '.' or an exponent ("1.0E10", "42.0"), which no detector accepts.
+NEVER_MATCHING_TYPES = ("double", "float")
 SIMPLE_TYPES = ("string", "bigint", "int", "smallint", "tinyint", "double", "float", "date", "boolean")
 
 
 def profile_columns(df: DataFrame, entity: str,
                     detectors: Mapping[str, object] = DETECTORS) -> DataFrame:
-    """Per column and info type with at least one match: non-null and matching value counts."""
-    columns = [(c, t) for c, t in df.dtypes if t in SIMPLE_TYPES or t.startswith("decimal")]
-    aggs = []
+    """Per column and info type with at least one match: non-null and matching value counts.
+
+    Each value is read as text (integers in decimal) and trimmed of spaces.
+    Only detectors that can match a column's type are evaluated: integers only
+    against the digit-only types, doubles against none.
+    """
+    columns = [(c, t) for c, t in df.dtypes
+               if (t in SIMPLE_TYPES or t.startswith("decimal")) and t not in NEVER_MATCHING_TYPES]
+    aggs, rows = [], []
     for i, (c, t) in enumerate(columns):
         text: Column = F.trim(value_text(F.col(c), t))
         aggs.append(F.count(F.col(c)).alias(f"n{i}"))
-        for j, (_, detect) in enumerate(detectors.items()):
+        for j, (name, detect) in enumerate(detectors.items()):
+            if t in INTEGER_TYPES and name not in DIGIT_DETECTORS:
+                continue
             aggs.append(F.count(F.when(detect(text), 1)).alias(f"m{i}_{j}"))
-    rows = [F.struct(F.lit(c).alias("column_path"), F.lit(name).alias("info_type"),
-                     F.col(f"n{i}").cast("bigint").alias("non_null_count"),
-                     F.col(f"m{i}_{j}").cast("bigint").alias("match_count"))
-            for i, (c, _) in enumerate(columns) for j, name in enumerate(detectors)]
+            rows.append(F.struct(F.lit(c).alias("column_path"), F.lit(name).alias("info_type"),
+                                 F.col(f"n{i}").cast("bigint").alias("non_null_count"),
+                                 F.col(f"m{i}_{j}").cast("bigint").alias("match_count")))
     return (df.agg(*aggs).select(F.inline(F.array(*rows)))
             .where(F.col("match_count") > 0)
             .select(F.lit(entity).alias("entity"), "column_path", "info_type", "non_null_count", "match_count"))

@@ -28,6 +28,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._created: set[str] = set()
+        self._known: set[str] = set()
 
     @classmethod
     def for_run(cls, spark: SparkSession, label: str) -> Warehouse:
@@ -38,8 +39,12 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
+        """Whether the table's folder exists (remembered once seen: tables are never dropped whole)."""
+        if name in self._known:
+            return True
         try:
             self.spark.read.format("binaryFile").load(self.path(name)).select("path").limit(1).collect()
+            self._known.add(name)
             return True
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
@@ -53,6 +58,7 @@ class Warehouse:
         empty = self.spark.createDataFrame([], struct_of(self.spark, ddl))
         empty.write.mode("ignore").partitionBy(*partition_by).parquet(self.path(name))
         self._created.add(name)
+        self._known.add(name)
         return self.path(name)
 
     def write(self, df: DataFrame, name: str, ddl: str, mode: str = "replace",

@@ -19,9 +19,20 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
+# Proven sizes, keyed by plan and input files, so a table read again is not counted again.
+_PROVEN_SMALL: dict[tuple, bool] = {}
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1 rows)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1 rows).
+
+    The answer is remembered for the same plan over the same input files;
+    when a table's files change, it is counted again.
+    """
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    if key not in _PROVEN_SMALL:
+        _PROVEN_SMALL[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _PROVEN_SMALL[key]
 
 
 def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -56,3 +56,4 @@ def history_of(fields: Sequence[tuple[str, Column | str]]) -> Column:
     """A one-element history array holding the current value's struct."""
     return F.array(struct_of(fields))
 
+

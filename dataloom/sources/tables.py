@@ -38,18 +38,20 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _fs_path(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path, hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
     def exists(self, name: str) -> bool:
-        """Whether the table's folder exists (remembered once seen: tables are never dropped whole)."""
+        """Whether the table's folder exists (a file-system metadata call, no Spark job)."""
         if name in self._known:
             return True
-        try:
-            self.spark.read.format("binaryFile").load(self.path(name)).select("path").limit(1).collect()
+        path, fs = self._fs_path(self.path(name))
+        if fs.exists(path):
             self._known.add(name)
             return True
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return False
-            raise
+        return False
 
     def ensure(self, name: str, ddl: str, partition_by: Sequence[str] = ("ingest_date",)) -> str:
         """Create the table (typed, partitioned, empty) if it does not exist yet."""
@@ -66,7 +68,8 @@ class Warehouse:
         """Write ``df`` into the table, coerced to its declared types."""
         if mode not in WRITE_MODES:
             raise ValueError(f"mode must be one of {WRITE_MODES}")
-        self.ensure(name, ddl, partition_by)
+        if not self.exists(name):
+            self._created.add(name)
         rows = conform(df, struct_of(self.spark, ddl))
         writer = rows.write.partitionBy(*partition_by)
         if mode == "replace":
@@ -74,6 +77,7 @@ class Warehouse:
         else:
             writer = writer.mode("append")
         writer.parquet(self.path(name))
+        self._known.add(name)
 
     def read(self, name: str, ddl: str) -> DataFrame:
         """The table with its declared types (empty if it was never written)."""
@@ -98,10 +102,8 @@ class Warehouse:
         values = (self.read(name, ddl).select(column).distinct()
                   .where(F.col(column).isNull() | (F.col(column) <= cutoff)).collect())
         expired = [r[0] for r in values]
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         for value in expired:
             folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value.isoformat()
-            path = jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/{column}={folder}")
-            path.getFileSystem(conf).delete(path, True)
+            path, fs = self._fs_path(f"{self.path(name)}/{column}={folder}")
+            fs.delete(path, True)
         return expired

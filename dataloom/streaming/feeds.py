@@ -101,6 +101,6 @@ def customer_file_stream(spark: SparkSession, landing: str, refined: str, quaran
 
 
 def read_refined_customers(spark: SparkSession, refined: str) -> DataFrame:
-    """The refined customer rows written by ``customer_file_stream`` (contract columns)."""
+    """The refined customer rows written by ``customer_file_stream`` (the refined customer columns)."""
     ddl = f"{schemas.CUSTOMER_FEED}, ingest_date date, dt string, batch_id bigint"
     return spark.read.schema(ddl).parquet(refined).select(*schemas.CUSTOMER_COLUMNS, "dt", "ingest_date")

@@ -129,24 +129,24 @@ UNIQUENESS_KEYS = [("raw_customers", "client_id"), ("raw_customers", "ssn"),
                    ("raw_merchants", "merchant_id"), ("raw_auths", "event_ids")]
 
 
-def run_approx_unique_check(spark: SparkSession, root: str, rsd: float = 0.005) -> DataFrame:
+def run_approx_unique_check(spark: SparkSession, root: str, rsd: float = 0.0075) -> DataFrame:
     """Per feed and key column: exact non-null rows, HyperLogLog distinct estimate, estimated repeats.
 
-    One aggregation per feed; the sketch has a fixed size (relative standard
-    error ``rsd``), so this scales where an exact distinct count would shuffle
-    every value.
+    The key columns of a feed are unpivoted to (column, value) rows and
+    aggregated per column, so each group holds one fixed-size sketch. With
+    ``rsd`` 0.0075 Spark uses 2^15 registers (about 0.61% standard error), so
+    an estimate is within 2% of the exact count in well over 99 of 100 runs.
+    An exact distinct count would shuffle every value; the sketch never does.
     """
     parts = []
     for table in dict.fromkeys(t for t, _ in UNIQUENESS_KEYS):
-        df = read_table(spark, root, table)
         cols = [c for t, c in UNIQUENESS_KEYS if t == table]
-        aggs = []
-        for c in cols:
-            aggs += [F.count(c).alias(f"n_{c}"), F.approx_count_distinct(c, rsd).alias(f"d_{c}")]
-        rows = [F.struct(F.lit(table).alias("entity"), F.lit(c).alias("column_id"),
-                         F.col(f"n_{c}").cast("bigint").alias("rows_checked"),
-                         F.col(f"d_{c}").cast("bigint").alias("distinct_estimate")) for c in cols]
-        parts.append(df.agg(*aggs).select(F.inline(F.array(*rows))))
+        pairs = _unpivot_text(read_table(spark, root, table), cols)
+        parts.append(pairs.groupBy("column_id").agg(
+            F.count("value").alias("rows_checked"),
+            F.approx_count_distinct("value", rsd).alias("distinct_estimate"))
+            .select(F.lit(table).alias("entity"), "column_id", "rows_checked",
+                    F.col("distinct_estimate").cast("bigint").alias("distinct_estimate")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -221,7 +221,8 @@ def run_late_auth_arrivals(spark: SparkSession, root: str) -> DataFrame:
     auths = read_table(spark, root, "raw_auths")
     days = auths.select(
         "dt", parse_iso_date("dt").alias("arrival"),
-        F.to_date(F.timestamp_seconds(F.col("trans_start_ts"))).alias("event_day"),
+        F.date_add(F.lit("1970-01-01").cast("date"),
+                   F.floor(F.col("trans_start_ts") / 86400).cast("int")).alias("event_day"),
     ).where(F.col("arrival").isNotNull() & F.col("event_day").isNotNull())
     delay = F.datediff("arrival", "event_day")
     return days.groupBy("dt").agg(

@@ -21,6 +21,7 @@ DEFAULT_BROADCAST_ROWS = 200_000
 
 # Proven sizes, keyed by plan and input files, so a table read again is not counted again.
 _PROVEN_SMALL: dict[tuple, bool] = {}
+_PROVEN_SMALL_LIMIT = 1024
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
@@ -31,6 +32,8 @@ def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> boo
     """
     key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
     if key not in _PROVEN_SMALL:
+        if len(_PROVEN_SMALL) >= _PROVEN_SMALL_LIMIT:
+            _PROVEN_SMALL.clear()
         _PROVEN_SMALL[key] = df.limit(max_rows + 1).count() <= max_rows
     return _PROVEN_SMALL[key]
 

@@ -37,6 +37,23 @@ def encrypt_text(value: Column, key: Column, field: str) -> Column:
     return F.regexp_replace(F.base64(sealed), r"[\r\n]", "")
 
 
+def verification_token(value: Column, key: Column, field: str) -> Column:
+    """A verify-only token: the field name sealed under the key with the value as associated data.
+
+    The value cannot be read back from it; a key holder checks a candidate
+    value by opening the token with that candidate as associated data.
+    """
+    sealed = F.aes_encrypt(F.lit(field), key, F.lit("GCM"), F.lit("DEFAULT"), F.lit(""),
+                           value.cast("string"))
+    return F.when(value.isNotNull(), F.regexp_replace(F.base64(sealed), r"[\r\n]", ""))
+
+
+def verifies(token: Column, candidate: Column, key: Column, field: str) -> Column:
+    """True when ``candidate`` is the value a verify-only token was made from."""
+    opened = F.try_aes_decrypt(F.unbase64(token), key, F.lit("GCM"), F.lit("DEFAULT"), candidate.cast("string"))
+    return F.coalesce(opened.cast("string") == F.lit(field), F.lit(False))
+
+
 def decrypt_text(token: Column, key: Column, field: str) -> Column:
     """Inverse of ``encrypt_text``; a wrong key or field raises instead of returning a value."""
     return F.aes_decrypt(F.unbase64(token), key, F.lit("GCM"), F.lit("DEFAULT"), F.lit(field)).cast("string")

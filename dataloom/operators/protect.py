@@ -13,7 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dataloom.functions.crypto import decrypt_text, encrypt_text, random_key, random_key_id
+from dataloom.functions.crypto import (decrypt_text, encrypt_text, random_key, random_key_id,
+                                       verification_token)
 
 
 def issue_keys(df: DataFrame, key_col: str = "keyset", id_col: str = "key_id") -> DataFrame:
@@ -39,11 +40,17 @@ def rows_without_keys(rows: DataFrame, stored: DataFrame, match_cols: Sequence[s
     return numbered.join(have, cond, "left_anti").drop("__occurrence")
 
 
-def tokenize(df: DataFrame, fields: Mapping[str, Column | str], key_col: str = "keyset") -> dict[str, Column]:
-    """Token columns for ``fields`` (associated-data name -> value), encrypted under ``key_col``."""
+def tokenize(df: DataFrame, fields: Mapping[str, Column | str], key_col: str = "keyset",
+             reversible: bool = True) -> dict[str, Column]:
+    """Token columns for ``fields`` (field name -> value), sealed under ``key_col``.
+
+    Reversible tokens encrypt the value (key holders can read it back);
+    ``reversible=False`` gives verify-only tokens that can only confirm a
+    candidate value.
+    """
     key = F.col(key_col)
-    return {name: encrypt_text(F.col(v) if isinstance(v, str) else v, key, name)
-            for name, v in fields.items()}
+    seal = encrypt_text if reversible else verification_token
+    return {name: seal(F.col(v) if isinstance(v, str) else v, key, name) for name, v in fields.items()}
 
 
 def detokenize(tokens: Mapping[str, Column | str], key_col: str = "keyset") -> dict[str, Column]:

@@ -35,3 +35,13 @@ class CodeTables:
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> CodeTables:
         return cls(*(read_table(spark, root, n) for n in CODE_TABLES))
+
+
+def scan_partitioned(spark: SparkSession, path: str, ddl: str, fmt: str = "parquet") -> DataFrame:
+    """A folder partitioned as ``<key>=<value>/`` with partition values as declared in ``ddl``.
+
+    Partition columns come from the folder names. Declaring the schema keeps a
+    date-like partition value such as ``dt=2024-03-14`` as text, where
+    inference would turn it into a date.
+    """
+    return spark.read.format(fmt).schema(ddl).load(path)

@@ -178,3 +178,28 @@ def test_conversion_modes(spark):
     avro = os.path.join(run, "avro")
     convert_format(rows, avro, "AVRO", "BZIP2")
     assert spark.read.format("org.apache.spark.sql.avro.AvroFileFormat").load(avro).count() == 3
+
+
+def test_verify_only_tokens_confirm_but_do_not_reveal(spark):
+    from dataloom.functions.crypto import decrypt_text, verifies
+    from dataloom.operators.protect import tokenize
+    # Made-up values and key for the test.
+    df = spark.createDataFrame([("123-45-6789",), (None,)], "ssn string").withColumn(
+        "keyset", F.unhex(F.sha2(F.lit("test key"), 256)))
+    tok = tokenize(df, {"ssn": "ssn"}, reversible=False)["ssn"]
+    out = df.select(tok.alias("t"), "keyset", "ssn").select(
+        "t", verifies(F.col("t"), F.lit("123-45-6789"), F.col("keyset"), "ssn").alias("ok"),
+        verifies(F.col("t"), F.lit("999-99-9999"), F.col("keyset"), "ssn").alias("wrong")).collect()
+    assert out[0].ok is True and out[0].wrong is False
+    assert out[1].t is None
+    with pytest.raises(Exception):
+        df.select(tok.alias("t"), "keyset").select(decrypt_text(F.col("t"), F.col("keyset"), "ssn")) \
+            .where(F.col("t").isNotNull()).collect()
+
+
+def test_scan_partitioned_keeps_dates_as_text(spark):
+    from dataloom.sources.feeds import scan_partitioned
+    folder = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "t")
+    spark.createDataFrame([(1, "2024-03-14")], "v bigint, dt string").write.partitionBy("dt").parquet(folder)
+    df = scan_partitioned(spark, folder, "v bigint, dt string")
+    assert dict(df.dtypes)["dt"] == "string" and df.first().dt == "2024-03-14"

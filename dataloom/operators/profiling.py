@@ -58,22 +58,29 @@ def profile_columns(df: DataFrame, entity: str,
     """Per column and info type with at least one match: non-null and matching value counts.
 
     Each value is read as text (integers in decimal) and trimmed of spaces.
+    The columns are unpivoted into one (column, text) stream and the detectors
+    counted per column, so the plan stays small however wide the table is.
     Only detectors that can match a column's type are evaluated: integers only
     against the digit-only types, doubles against none.
     """
     columns = [(c, t) for c, t in df.dtypes
                if (t in SIMPLE_TYPES or t.startswith("decimal")) and t not in NEVER_MATCHING_TYPES]
-    aggs, rows = [], []
-    for i, (c, t) in enumerate(columns):
-        text: Column = F.trim(value_text(F.col(c), t))
-        aggs.append(F.count(F.col(c)).alias(f"n{i}"))
-        for j, (name, detect) in enumerate(detectors.items()):
-            if t in INTEGER_TYPES and name not in DIGIT_DETECTORS:
-                continue
-            aggs.append(F.count(F.when(detect(text), 1)).alias(f"m{i}_{j}"))
-            rows.append(F.struct(F.lit(c).alias("column_path"), F.lit(name).alias("info_type"),
-                                 F.col(f"n{i}").cast("bigint").alias("non_null_count"),
-                                 F.col(f"m{i}_{j}").cast("bigint").alias("match_count")))
-    return (df.agg(*aggs).select(F.inline(F.array(*rows)))
+    if not columns:
+        return df.sparkSession.createDataFrame(
+            [], "entity string, column_path string, info_type string, non_null_count bigint, match_count bigint")
+    values = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_path"), F.lit(t in INTEGER_TYPES).alias("is_integer"),
+                 F.trim(value_text(F.col(c), t)).alias("text"))
+        for c, t in columns])))
+    text, is_integer = F.col("text"), F.col("is_integer")
+    aggs = [F.count(text).alias("non_null_count")]
+    for j, (name, detect) in enumerate(detectors.items()):
+        applies = F.lit(True) if name in DIGIT_DETECTORS else ~is_integer
+        aggs.append(F.count(F.when(applies & detect(text), 1)).alias(f"m{j}"))
+    counted = values.groupBy("column_path").agg(*aggs)
+    rows = [F.struct(F.lit(name).alias("info_type"), F.col(f"m{j}").cast("bigint").alias("match_count"))
+            for j, name in enumerate(detectors)]
+    return (counted.select("column_path", "non_null_count", F.inline(F.array(*rows)))
             .where(F.col("match_count") > 0)
-            .select(F.lit(entity).alias("entity"), "column_path", "info_type", "non_null_count", "match_count"))
+            .select(F.lit(entity).alias("entity"), "column_path", "info_type",
+                    F.col("non_null_count").cast("bigint").alias("non_null_count"), "match_count"))

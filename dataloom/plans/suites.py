@@ -109,8 +109,8 @@ def run_and_record(warehouse: Warehouse, entity_df: DataFrame, checks: list[Chec
 def _materialized(warehouse: Warehouse, df: DataFrame, name: str) -> DataFrame:
     """Write a product built for every day into the warehouse and read it back.
 
-    A suite scans its entity several times (one fused pass plus one per
-    duplicate rule); reading the written product avoids recomputing its joins.
+    Used for products with random content (tokens): every pass of the suite
+    must see the same stored rows.
     """
     ddl = schemas.PRODUCT_TABLES[name]
     warehouse.write(df, name, ddl)
@@ -118,8 +118,9 @@ def _materialized(warehouse: Warehouse, df: DataFrame, name: str) -> DataFrame:
 
 
 def customer_product_entity(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
-    return _materialized(wh, products.customer_data(read_table(spark, root, "raw_customers"), None),
-                         "customer_data")
+    """customer_data for every valid day. Deterministic products are checked lazily: a suite reads
+    a few (nested) columns, which Catalyst prunes, so recomputing is cheaper than writing the product."""
+    return products.customer_data(read_table(spark, root, "raw_customers"), None)
 
 
 def tokenized_customer_entity(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
@@ -129,17 +130,16 @@ def tokenized_customer_entity(spark: SparkSession, root: str, wh: Warehouse) ->
 
 
 def merchant_product_entity(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
-    df = products.core_merchants(read_table(spark, root, "raw_merchants"), read_table(spark, root, "mcc_codes"), None)
-    return _materialized(wh, df, "core_merchants")
+    return products.core_merchants(read_table(spark, root, "raw_merchants"), read_table(spark, root, "mcc_codes"),
+                                   None)
 
 
 def auth_product_entity(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
-    df = products.auth_table(read_table(spark, root, "raw_auths"), CodeTables.read(spark, root), None)
-    return _materialized(wh, df, "auth_table")
+    return products.auth_table(read_table(spark, root, "raw_auths"), CodeTables.read(spark, root), None)
 
 
 def card_analytics_entity(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
-    return _materialized(wh, products.card_analytics_for_all_days(spark, root), "credit_card_transaction_data")
+    return products.card_analytics_for_all_days(spark, root)
 
 
 # Suite name -> (entity name, builder of the entity DataFrame, builder of the checks).

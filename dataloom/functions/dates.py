@@ -23,7 +23,3 @@ def epoch_to_timestamp(c: str | Column) -> Column:
     """Epoch seconds rounded to the nearest second (halves away from zero), as a UTC timestamp."""
     return F.timestamp_seconds(F.round(_col(c)).try_cast("long"))
 
-
-def days_before(as_of: str, days: int) -> Column:
-    """The date ``days`` days before ``as_of`` (a yyyy-MM-dd string)."""
-    return F.date_sub(F.lit(as_of).cast("date"), days)

@@ -34,11 +34,6 @@ TABLE_KINDS = ("unique", "fresh", "share", "statement")
 SUMMARY_COLUMNS = ["binding_id", "rule_id", "column_id", "dimension", "rows_checked",
                    "success_count", "failed_count", "null_count", "violation_count", "passed"]
 
-# Rule dimensions, as rules name them; the scorecard maps two of them to its own names.
-DIMENSIONS = ("completeness", "duplication", "timeliness", "conformance", "correctness",
-              "integrity", "accuracy", "consistency")
-
-
 @dataclass(frozen=True)
 class Check:
     """One rule bound to one column.

@@ -17,8 +17,7 @@ from dataloom import schemas
 from dataloom.functions.dates import parse_iso_date
 from dataloom.functions.text import is_blank
 from dataloom.operators.joins import duplicate_rows, maybe_broadcast, orphan_rows
-from dataloom.operators.quality import (custom_expr, custom_statement, in_set, not_null, run_suite,
-                                        sign, statement_rows)
+from dataloom.operators.quality import custom_expr, in_set, not_null, run_suite, sign, statement_rows
 from dataloom.plans.calendar import AS_OF
 from dataloom.sources.feeds import FEEDS, read_table
 
@@ -69,11 +68,6 @@ def run_custom_statement_check(spark: SparkSession, root: str,
     return statement_rows(read_table(spark, root, "raw_customers"), statement)
 
 
-def shared_ssn_rule(statement: str = SHARED_SSN_STATEMENT):
-    """The shared-SSN statement as a table rule for a suite."""
-    return custom_statement("VALID_SSN", "NO_SHARED_SSN", "ssn", statement, "integrity")
-
-
 # Row filters for scoped checks: all rows, events mentioning AUTH, the last week.
 def row_filters(as_of: str = AS_OF) -> dict[str, str | None]:
     return {
@@ -259,12 +253,6 @@ def run_freshness_by_entity(spark: SparkSession, root: str, as_of: str = AS_OF,
     return out
 
 
-def run_auth_blank_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Per arrival day and id column: rows, nulls and blanks (the batch form of the streaming check)."""
-    auths = read_table(spark, root, "raw_auths")
-    return completeness_counts(auths, ["cc_token", "merchant_id"])
-
-
 def completeness_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per ``dt`` and column: rows, null values and blank values."""
     pairs = df.select("dt", F.inline(F.array(*[

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dataloom import schemas
 from dataloom.functions.dates import epoch_to_timestamp, parse_iso_date
 from dataloom.functions.geo import wkt_point, with_geohash
-from dataloom.operators.dedupe import keep_first
+from dataloom.operators.dedupe import distinct_rows, keep_first
 from dataloom.operators.joins import CodeLookup, decode_codes, lookup_join, skew_safe_left_join
 from dataloom.operators.protect import detokenize, issue_keys, rows_without_keys, tokenize
 from dataloom.operators.shape import fill_defaults, history_of, select_partition
@@ -58,7 +58,7 @@ def customer_data(customers: DataFrame, date: str | None = WORKING_DATE) -> Data
 def customer_keyset_rows(customers: DataFrame, date: str | None = WORKING_DATE) -> DataFrame:
     """Distinct raw customer rows of the day (profile counts for distinctness but is dropped)."""
     day = select_partition(customers, date)
-    distinct = day.select(*schemas.CUSTOMER_COLUMNS, "ingest_date").distinct()
+    distinct = distinct_rows(day, [*schemas.CUSTOMER_COLUMNS, "ingest_date"])
     return distinct.select(
         *[F.col(c) if c != "dob" else parse_iso_date("dob").alias("dob")
           for c in schemas.CUSTOMER_COLUMNS if c != "profile"],

@@ -95,10 +95,6 @@ CREDIT_CARD_TRANSACTION_DATA = (
     "longitude:double,owner_id:string,owner_name:string,terminal_ids:string>, "
     "customer_info struct<client_id:string>, version bigint, ingest_date date"
 )
-TOKENIZED_CARD_DATA = (
-    "cc_number string, cc_expiry string, cc_provider string, cc_ccv string, cc_card_type string, "
-    "client_id string, token string, key_id string, ingest_date date"
-)
 CARD_KEYS = f"{CARD_FEED}, keyset binary, key_id string, ingest_date date"
 
 DQ_RESULTS = (

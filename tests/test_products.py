@@ -274,3 +274,14 @@ def test_card_retention_drops_old_partitions(spark):
 
 def test_business_days():
     assert business_days("2024-03-01", "2024-03-03") == ["2024-03-01", "2024-03-02", "2024-03-03"]
+
+
+def test_catalog_search_is_a_filter(spark):
+    listed = spark.createDataFrame([(d, e) for d, es in governance.PRODUCT_DOMAINS.items() for e in es],
+                                   "domain string, entity string")
+    card = spark.createDataFrame([("auth_table", 80.0)], "entity string, quality_score double")
+    catalog = governance.product_catalog(listed, card, "2024-03-15")
+    found = governance.search_catalog(catalog, "domain = 'customer' AND array_contains(related_data_products, "
+                                               "'cc_customer_data')").collect()
+    assert sorted(r.entity for r in found) == ["customer_data", "tokenized_customer_data"]
+    assert {r.entity: r.quality_score for r in catalog.collect()}["auth_table"] == 80.0

@@ -92,6 +92,14 @@ def sample_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share:
                         (F.col("size") * F.col("copies")).cast("long").alias("taken"), "copies")
 
 
+def mix_documents(docs: DataFrame, **settings) -> DataFrame:
+    """The documents, each as many times as ``sample_sources`` takes it; rows that share an id must be equal."""
+    taken = sample_sources(docs.dropDuplicates(["doc_id"]), **settings).where("copies > 0").select("doc_id", "copies")
+    return (docs.join(taken.withColumnsRenamed({"doc_id": "__id", "copies": "__copies"}),
+                      F.col("doc_id").eqNullSafe(F.col("__id")))
+            .withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies"))).select(docs.columns))
+
+
 def run_mix_sources(spark: SparkSession, root: str) -> DataFrame:
     """All documents with the number of words that the training mix takes from each."""
     return sample_sources(table(spark, root, "documents")).drop("copies")

@@ -105,6 +105,22 @@ def signature_table(texts: DataFrame, shingle: int, bands: int, rows: int) -> Da
     return texts.mapInArrow(signed, "doc_id long, words_hash long, n_shingles long, bands array<long>")
 
 
+def own_shingles(texts: DataFrame, shingle: int) -> DataFrame:
+    """``doc, own``: how many of a text's shingles none of the other texts has."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, block in text_blocks(batch.column("text")):
+                of, hashes, counts = shingle_counts(block, shingle)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(row, len(block)).take(pa.array(of)), pa.array(hashes.view(np.int64)),
+                     pa.array(counts.astype(np.int32))], ["doc", "shingle", "n"])
+
+    found = texts.mapInArrow(listed, "doc long, shingle long, n int").groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("texts"), F.min("doc").alias("doc"), F.sum("n").alias("n"))
+    return found.where("texts = 1").groupBy("doc").agg(F.sum("n").alias("own"))
+
+
 def similar_pairs(pairs: DataFrame, texts: DataFrame, shingle: int, similarity: float) -> DataFrame:
     """Those of the pairs ``a, b`` whose shingle multisets overlap enough: sum of minima over sum of maxima."""
 
@@ -154,14 +170,25 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle: int = 5,
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = stored(members.join(shared, "bucket"), "buckets")
 
+    # A text cannot overlap another in shingles that it alone has. This exact bound leaves out texts that
+    # resemble many others, though none closely enough, before any pair is formed.
+    own = own_shingles(texts.join(members.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
+                       .dropDuplicates(["doc_id"]), shingle)
+    members = members.join(own, "doc", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0)))
+    smallest = members.groupBy("bucket").agg(F.min("n").alias("smallest"))
+    closest = F.col("common") / (F.col("n") + F.greatest("smallest", "common") - F.col("common"))
+    members = stored(members.join(smallest, "bucket").where(closest >= similarity - 1e-9)
+                     .select("doc", "n", "common", "bucket", "size"), "buckets")
+
     # Round one: each bucket's members against the one that shares most buckets with others.
     ties = members.groupBy("doc").agg(F.sum("size").alias("ties"))
     hubs = (members.join(ties, "doc").groupBy("bucket")
-            .agg(F.max(F.struct("ties", F.col("doc").alias("hub"), F.col("n").alias("hub_n"))).alias("h"))
-            .select("bucket", "h.hub", "h.hub_n"))
-    alike = lambda x, y: F.least(x, y) >= similarity * F.greatest(x, y)
+            .agg(F.max(F.struct("ties", F.col("doc").alias("hub"), F.col("n").alias("hub_n"),
+                                F.col("common").alias("hub_common"))).alias("h")).select("bucket", "h.*"))
+    share = similarity / (1 + similarity)  # of both texts' shingles that a close enough pair has in common
+    alike = lambda n, common, n2, common2: (F.least(common, common2) >= share * (F.col(n) + F.col(n2)) - 1e-9)
     pair = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
-    stars = stored(members.join(hubs, "bucket").where((F.col("doc") != F.col("hub")) & alike("n", "hub_n"))
+    stars = stored(members.join(hubs, "bucket").where((F.col("doc") != F.col("hub")) & alike("n", "common", "hub_n", "hub_common"))
                    .select(*pair("doc", "hub")).distinct(), "star-pairs")
     needed = lambda pairs: texts.join(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(),
                                       "doc_id", "left_semi").dropDuplicates(["doc_id"])
@@ -172,9 +199,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle: int = 5,
     named = (members.join(classes.withColumnRenamed("node", "doc"), "doc", "left")
              .withColumn("root", F.coalesce("root", "doc")))
     split = named.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    apart = stored(named.join(split, "bucket", "left_semi").select("bucket", "doc", "n", "root"), "apart")
-    rest = (apart.join(apart.toDF("bucket", "doc2", "n2", "root2"), "bucket")
-            .where((F.col("root") < F.col("root2")) & alike("n", "n2")).select(*pair("doc", "doc2")).distinct()
+    apart = stored(named.join(split, "bucket", "left_semi").select("bucket", "doc", "n", "common", "root"), "apart")
+    rest = (apart.join(apart.toDF("bucket", "doc2", "n2", "common2", "root2"), "bucket")
+            .where((F.col("root") < F.col("root2")) & alike("n", "common", "n2", "common2")).select(*pair("doc", "doc2")).distinct()
             .join(stars, ["a", "b"], "left_anti"))
     rest = stored(rest, "rest-pairs")
     more = stored(similar_pairs(rest, needed(rest), shingle, similarity), "links")

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dataloom.llm.tables import table
-from dataloom.llm.token_counts import pre_tokens, read_model
+from dataloom.llm.token_counts import BLOCK_BYTES, pre_tokens, read_model
 from dataloom.llm.words import TextBlock, text_blocks
 
-REMEMBERED = 1_000_000  # pre-tokens whose ids a task keeps between blocks
+REMEMBERED = 1_000_000  # pre-tokens whose ids a worker keeps between blocks of texts
 START = -1  # stands before a text; a character without a piece is stored as -2 - its code point
 
 
@@ -95,17 +95,11 @@ def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
 
 
-@lru_cache(maxsize=1)
-def shared_encoder(model: bytes) -> PieceEncoder:
-    """One encoder per Python worker, so that tasks running there one after another share what it learnt."""
-    return PieceEncoder(model)
-
-
 class PieceCoder:
     """Encodes and decodes blocks of texts; each distinct pre-token is searched once and then remembered."""
 
     def __init__(self, model: bytes):
-        self.encoder = shared_encoder(model)
+        self.encoder = PieceEncoder(model)
         self._forget()
         processor = self.encoder.processor
         written = [b""] * processor.get_piece_size()
@@ -129,15 +123,17 @@ class PieceCoder:
         distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED:
             self._forget()
-        new = np.flatnonzero(~np.isin(distinct, self.known, assume_unique=True))
+        at = np.searchsorted(self.known, distinct)
+        new = at == len(self.known)
+        new[~new] = self.known[at[~new]] != distinct[~new]
+        new = np.flatnonzero(new)
         raw = block.data.tobytes()
         ids = [self.encoder.encode(("▁" if opens[k] else "") + raw[starts[k]:ends[k]].decode().replace(" ", "▁"))
                for k in first[new]]
         lengths = np.array([len(i) for i in ids], np.int64)
-        order = np.argsort(known := np.r_[self.known, distinct[new]])
-        self.start = np.r_[self.start, len(self.found) + np.cumsum(lengths) - lengths][order]
-        self.length = np.r_[self.length, lengths][order]
-        self.known = known[order]
+        self.start = np.insert(self.start, at[new], len(self.found) + np.cumsum(lengths) - lengths)
+        self.length = np.insert(self.length, at[new], lengths)
+        self.known = np.insert(self.known, at[new], distinct[new])
         self.found = np.r_[self.found, np.array([i for piece in ids for i in piece], np.int32)]
         at = np.searchsorted(self.known, distinct)[which]
         bounds = np.r_[0, np.cumsum(self.length[at])][np.searchsorted(starts, block.offsets)]
@@ -153,6 +149,12 @@ class PieceCoder:
         return data, ends - np.searchsorted(opening, ends)
 
 
+@lru_cache(maxsize=1)
+def shared_coder(model: bytes) -> PieceCoder:
+    """One coder per Python worker, so that tasks running there one after another share what it remembers."""
+    return PieceCoder(model)
+
+
 def encode_texts(docs: DataFrame, model: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Encode every whole text with a SentencePiece BPE model.
 
@@ -164,9 +166,9 @@ def encode_texts(docs: DataFrame, model: bytes, id_column: str = "doc_id", text_
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = PieceCoder(model)
+        coder = shared_coder(model)
         for batch in batches:
-            for row, block in text_blocks(batch.column("text")):
+            for row, block in text_blocks(batch.column("text"), BLOCK_BYTES):
                 ids, bounds = coder.encode(block)
                 data, ends = coder.decode(ids, bounds)
                 same = np.array([np.array_equal(data[a:b], block.data[c:d]) for a, b, c, d in
@@ -184,7 +186,7 @@ def decode_texts(encoded: DataFrame, model: bytes) -> DataFrame:
     """From ``doc_id, ids`` back to ``doc_id, text``; null ids give an empty text."""
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = PieceCoder(model)
+        coder = shared_coder(model)
         for batch in batches:
             ids = batch.column("ids")
             lengths = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)

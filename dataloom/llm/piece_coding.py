@@ -36,28 +36,36 @@ class PieceEncoder:
         self.text = {i: self.processor.id_to_piece(i) for i in plain}
         self.ids = {piece: i for i, piece in self.text.items()}
         self.longest = max(map(len, self.ids))
+        # By their last two characters: the lengths that pieces have, longest first.
+        lengths: dict[str, set[int]] = {}
+        for piece in self.ids:
+            lengths.setdefault(piece[-2:], {1}).add(len(piece))
+        self.lengths = {tail: tuple(sorted(found, reverse=True)) for tail, found in lengths.items()}
         self.byte_ids = [self.processor.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.beside: dict[tuple[int, int], bool] = {}
 
     def fits(self, left: int, right: int) -> bool:
         """Whether the model leaves these two pieces as they are when one follows the other."""
-        known = self.beside.get((left, right))
-        if known is None:
-            own = [i for i in (left, right) if i >= 0]
-            # A line end in front keeps the model from adding a space there; it takes two ids.
-            text = "\n" + "".join(self.text[i] for i in own)
-            known = self.beside[left, right] = self.processor.encode(text)[2:] == own
-        return known
+        own = [i for i in (left, right) if i >= 0]
+        # A line end in front keeps the model from adding a space there; it takes two ids.
+        text = "\n" + "".join(self.text[i] for i in own)
+        fits = self.beside[left, right] = self.processor.encode(text)[2:] == own
+        return fits
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text whose spaces are written as ``▁``."""
         out: list[int] = []
         last, length = [START], [0]  # per boundary since the last settled one: the piece ending there
+        ids, beside = self.ids, self.beside
         for end in range(1, len(text) + 1):
             at = len(last)
-            for size in range(min(at, self.longest), 0, -1):
-                piece = self.ids.get(text[end - size:end])
-                if piece is not None and self.fits(max(last[at - size], START), piece):
+            for size in self.lengths.get(text[max(0, end - 2):end], (1,)):
+                piece = ids.get(text[end - size:end]) if size <= at else None
+                if piece is None:
+                    continue
+                left = last[at - size]
+                fits = beside.get((left, piece))
+                if fits or fits is None and self.fits(left, piece):
                     break
             else:
                 piece, size = START - 1 - ord(text[end - 1]), 1

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dataloom.llm.components import components
@@ -105,8 +105,8 @@ def signature_table(texts: DataFrame, shingle: int, bands: int, rows: int) -> Da
     return texts.mapInArrow(signed, "doc_id long, words_hash long, n_shingles long, bands array<long>")
 
 
-def own_shingles(texts: DataFrame, shingle: int) -> DataFrame:
-    """``doc, own``: how many of a text's shingles none of the other texts has."""
+def shingle_table(texts: DataFrame, shingle: int) -> DataFrame:
+    """``doc, shingle, n``: each shingle of each text with its count."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,9 +116,31 @@ def own_shingles(texts: DataFrame, shingle: int) -> DataFrame:
                     [batch.column("doc_id").slice(row, len(block)).take(pa.array(of)), pa.array(hashes.view(np.int64)),
                      pa.array(counts.astype(np.int32))], ["doc", "shingle", "n"])
 
-    found = texts.mapInArrow(listed, "doc long, shingle long, n int").groupBy("shingle").agg(
-        F.count(F.lit(1)).alias("texts"), F.min("doc").alias("doc"), F.sum("n").alias("n"))
-    return found.where("texts = 1").groupBy("doc").agg(F.sum("n").alias("own"))
+    return texts.mapInArrow(listed, "doc long, shingle long, n int")
+
+
+def rare_shingle_pairs(apart: DataFrame, texts: DataFrame, shingle: int, similarity: float) -> DataFrame:
+    """Pairs of texts of different classes that can be similar enough; no such pair is left out.
+
+    With every text's shingles sorted from rare to common, two similar texts
+    must share one of their first: few enough can differ. The shorter text needs
+    a larger share in common, so fewer of its shingles have to be looked at.
+    Texts that only share what a whole group has in common never meet.
+    """
+    found = shingle_table(texts, shingle)
+    seen = found.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"))
+    by_rarity = Window.partitionBy("doc").orderBy("texts", "shingle").rowsBetween(Window.unboundedPreceding, -1)
+    size = F.sum("n").over(Window.partitionBy("doc"))
+    first = (found.join(seen, "shingle")
+             .select("doc", "shingle", size.alias("size"), F.coalesce(F.sum("n").over(by_rarity), F.lit(0)).alias("slot")))
+    needed = lambda share: F.col("size") - F.ceil(share * F.col("size") - 1e-6)
+    first = stored(first.where(F.col("slot") <= needed(similarity)).join(apart, "doc"), "rare-shingles")
+    short = (first.where(F.col("slot") <= needed(2 * similarity / (1 + similarity)))
+             .select("shingle", *[F.col(c).alias(f"{c}2") for c in ("doc", "size", "common", "root")]))
+    return (first.join(short, "shingle")
+            .where((F.col("root") != F.col("root2")) & (F.struct("size2", "doc2") < F.struct("size", "doc"))
+                   & (F.least("common", "common2") >= similarity / (1 + similarity) * (F.col("size") + F.col("size2")) - 1e-6))
+            .select(F.least("doc", "doc2").alias("a"), F.greatest("doc", "doc2").alias("b")).distinct())
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, shingle: int, similarity: float) -> DataFrame:
@@ -155,8 +177,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle: int = 5,
     bands propose pairs, of which every accepted one is verified on the texts.
 
     A bucket of equal bands is not expanded into all pairs: its members are
-    first compared with its best connected one. Only members that are then
-    still in different classes are compared with each other.
+    first compared with its best connected one. Texts of buckets that then still
+    hold several classes are compared where they share rare shingles.
 
     Returns ``doc_id, class_id``, one row per row of ``docs``. Null texts count
     as empty, texts without words are copies of each other, rows that share an
@@ -172,8 +194,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle: int = 5,
 
     # A text cannot overlap another in shingles that it alone has. This exact bound leaves out texts that
     # resemble many others, though none closely enough, before any pair is formed.
-    own = own_shingles(texts.join(members.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
-                       .dropDuplicates(["doc_id"]), shingle)
+    some = lambda ids: (texts.join(ids.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
+                        .dropDuplicates(["doc_id"]))
+    own = (shingle_table(some(members), shingle).groupBy("shingle")
+           .agg(F.count(F.lit(1)).alias("texts"), F.min("doc").alias("doc"), F.sum("n").alias("n"))
+           .where("texts = 1").groupBy("doc").agg(F.sum("n").alias("own")))
     members = members.join(own, "doc", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0)))
     smallest = members.groupBy("bucket").agg(F.min("n").alias("smallest"))
     closest = F.col("common") / (F.col("n") + F.greatest("smallest", "common") - F.col("common"))
@@ -186,25 +211,21 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle: int = 5,
             .agg(F.max(F.struct("ties", F.col("doc").alias("hub"), F.col("n").alias("hub_n"),
                                 F.col("common").alias("hub_common"))).alias("h")).select("bucket", "h.*"))
     share = similarity / (1 + similarity)  # of both texts' shingles that a close enough pair has in common
-    alike = lambda n, common, n2, common2: (F.least(common, common2) >= share * (F.col(n) + F.col(n2)) - 1e-9)
-    pair = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
-    stars = stored(members.join(hubs, "bucket").where((F.col("doc") != F.col("hub")) & alike("n", "common", "hub_n", "hub_common"))
-                   .select(*pair("doc", "hub")).distinct(), "star-pairs")
-    needed = lambda pairs: texts.join(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(),
-                                      "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    links = stored(similar_pairs(stars, needed(stars), shingle, similarity), "links")
+    alike = F.least("common", "hub_common") >= share * (F.col("n") + F.col("hub_n")) - 1e-9
+    stars = stored(members.join(hubs, "bucket").where((F.col("doc") != F.col("hub")) & alike)
+                   .select(F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b")).distinct(), "star-pairs")
+    ends = lambda pairs: some(pairs.select(F.explode(F.array("a", "b")).alias("doc")))
+    links = stored(similar_pairs(stars, ends(stars), shingle, similarity), "links")
     classes = components(links)
 
-    # Round two: whatever still stands apart within a bucket, except pairs already compared.
+    # Round two: texts in buckets that still hold several classes, except pairs already compared.
     named = (members.join(classes.withColumnRenamed("node", "doc"), "doc", "left")
              .withColumn("root", F.coalesce("root", "doc")))
     split = named.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    apart = stored(named.join(split, "bucket", "left_semi").select("bucket", "doc", "n", "common", "root"), "apart")
-    rest = (apart.join(apart.toDF("bucket", "doc2", "n2", "common2", "root2"), "bucket")
-            .where((F.col("root") < F.col("root2")) & alike("n", "common", "n2", "common2")).select(*pair("doc", "doc2")).distinct()
-            .join(stars, ["a", "b"], "left_anti"))
+    apart = stored(named.join(split, "bucket", "left_semi").select("doc", "common", "root").distinct(), "apart")
+    rest = rare_shingle_pairs(apart, some(apart), shingle, similarity).join(stars, ["a", "b"], "left_anti")
     rest = stored(rest, "rest-pairs")
-    more = stored(similar_pairs(rest, needed(rest), shingle, similarity), "links")
+    more = stored(similar_pairs(rest, ends(rest), shingle, similarity), "links")
     if not more.isEmpty():
         classes = components(links.union(more))
 

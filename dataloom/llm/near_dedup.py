@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dataloom.llm.components import components
-from dataloom.llm.tables import stored, table
+from dataloom.llm.tables import ship_library, stored, table
 from dataloom.llm.words import TextBlock, mixed, sums_before, text_blocks
 
 # A pair of similarity s shares a band with probability 1 - (1 - s**ROWS)**BANDS: 0.9998 at 0.8.
@@ -184,6 +184,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle: int = 5,
     as empty, texts without words are copies of each other, rows that share an
     id share a class, a null id has a null class, an empty table gives no rows.
     """
+    ship_library(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     signed = stored(signature_table(texts, shingle, BANDS, ROWS), "signatures")
     firsts = (signed.where("doc_id is not null").groupBy("words_hash")
@@ -214,8 +215,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle: int = 5,
     alike = F.least("common", "hub_common") >= share * (F.col("n") + F.col("hub_n")) - 1e-9
     stars = stored(members.join(hubs, "bucket").where((F.col("doc") != F.col("hub")) & alike)
                    .select(F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b")).distinct(), "star-pairs")
-    ends = lambda pairs: some(pairs.select(F.explode(F.array("a", "b")).alias("doc")))
-    links = stored(similar_pairs(stars, ends(stars), shingle, similarity), "links")
+    ends = stars.select(F.explode(F.array("a", "b")).alias("doc"))
+    links = stored(similar_pairs(stars, some(ends), shingle, similarity), "links")
     classes = components(links)
 
     # Round two: texts in buckets that still hold several classes, except pairs already compared.
@@ -225,7 +226,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle: int = 5,
     apart = stored(named.join(split, "bucket", "left_semi").select("doc", "common", "root").distinct(), "apart")
     rest = rare_shingle_pairs(apart, some(apart), shingle, similarity).join(stars, ["a", "b"], "left_anti")
     rest = stored(rest, "rest-pairs")
-    more = stored(similar_pairs(rest, ends(rest), shingle, similarity), "links")
+    more = stored(similar_pairs(rest, some(apart), shingle, similarity), "links")
     if not more.isEmpty():
         classes = components(links.union(more))
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dataloom.llm.fm_index import FmIndex, earlier_runs
-from dataloom.llm.tables import stored, table
+from dataloom.llm.tables import ship_library, stored, table
 from dataloom.llm.words import TextBlock, mixed, text_blocks
 
 ANCHOR = 16  # words that are hashed to pick a window's anchor
@@ -166,6 +166,7 @@ def remove_passages(docs: DataFrame, size: int = 50, id_column: str = "doc_id",
     id keeps its words and is no one's earlier document; an empty table gives no
     rows; other columns are ignored.
     """
+    ship_library(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     seen = stored(document_anchors(texts, size), "document-anchors")
     # Of documents with equal words only the first needs a search: it holds all windows of the others.

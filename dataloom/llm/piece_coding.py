@@ -11,7 +11,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dataloom.llm.tables import table
+from dataloom.llm.tables import ship_library, table
 from dataloom.llm.token_counts import BLOCK_BYTES, pre_tokens, read_model
 from dataloom.llm.words import TextBlock, text_blocks
 
@@ -171,6 +171,7 @@ def encode_texts(docs: DataFrame, model: bytes, id_column: str = "doc_id", text_
     text counts as empty and has no ids, repeated rows are encoded one by one,
     an empty table gives no rows and other columns are ignored.
     """
+    ship_library(docs.sparkSession)
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,6 +193,7 @@ def encode_texts(docs: DataFrame, model: bytes, id_column: str = "doc_id", text_
 
 def decode_texts(encoded: DataFrame, model: bytes) -> DataFrame:
     """From ``doc_id, ids`` back to ``doc_id, text``; null ids give an empty text."""
+    ship_library(encoded.sparkSession)
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = shared_coder(model)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dataloom.llm.tables import table
+from dataloom.llm.tables import ship_library, table
 from dataloom.llm.words import CONTINUES, TextBlock, sums_before, text_blocks
 
 REPEAT_WINDOW = 8
@@ -101,6 +101,7 @@ def rule_ledger(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     A null text counts as an empty one, repeated rows are judged one by one, a
     null id is kept, an empty table gives no rows and other columns are ignored.
     """
+    ship_library(docs.sparkSession)
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, " + ", ".join(f"{m} long" for m in MEASURES)
     failures = F.lit(0).cast("long")

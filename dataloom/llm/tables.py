@@ -2,10 +2,29 @@
 
 from __future__ import annotations
 
+import tempfile
+import zipfile
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dataloom.session import new_run_dir
 
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, for the jobs that run Python there."""
+    context = spark.sparkContext
+    if context.applicationId not in _SHIPPED:
+        package = Path(__file__).parents[1]
+        archive = Path(tempfile.mkdtemp()) / "dataloom.zip"
+        with zipfile.ZipFile(archive, "w") as out:
+            for source in package.rglob("*.py"):
+                out.write(source, source.relative_to(package.parent))
+        context.addPyFile(str(archive))
+        _SHIPPED.add(context.applicationId)
+
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table ``name`` of a folder of Parquet tables."""

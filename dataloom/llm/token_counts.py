@@ -11,7 +11,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dataloom.llm.tables import table
+from dataloom.llm.tables import ship_library, table
 from dataloom.llm.words import TextBlock, sums_before, text_blocks
 
 BLOCK_BYTES = 4 << 20
@@ -86,6 +86,7 @@ def count_tokens(docs: DataFrame, model: bytes, limit: int = 4096, id_column: st
     empty, repeated rows are counted one by one, an empty table gives no rows
     and other columns are ignored.
     """
+    ship_library(docs.sparkSession)
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dataloom.llm.tables import table
+from dataloom.llm.tables import ship_library, table
 
 LEAF = 128  # vectors that are compared directly
 BRANCHES = 32  # centres tried before the remaining vectors join their nearest one
@@ -118,6 +118,7 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 10, query_rows: int =
     more). Only vectors of one length are compared. Rows that repeat an id are
     one vector each but never match their own id. Other columns are ignored.
     """
+    ship_library(vectors.sparkSession)
     # Scores are sums of whole numbers below 2**53, which doubles hold exactly.
     norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     usable = (vectors.select(F.col(id_column).cast("long").alias("vec_id"),

@@ -1,10 +1,7 @@
-"""Join operators: size-checked broadcasts, lookup decoding, skew-safe fact joins,
-duplicate and orphan row finders.
+"""Join operators: lookup decoding, duplicate and orphan row finders.
 
-Broadcasts are only used behind a row-count check; above the bound the join
-falls back to a shuffle join that Spark's adaptive execution can still re-plan.
-Hot keys of a fact table (one merchant may carry a large share of all
-authorizations) are split over several tasks by a deterministic salt.
+All of them are plain joins. Spark measures both sides in bytes, broadcasts one
+that is small enough and splits a key that many rows share while the join runs.
 """
 
 from __future__ import annotations
@@ -15,39 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is ever broadcast to every executor.
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
-# Proven sizes, keyed by plan and input files, so a table read again is not counted again.
-_PROVEN_SMALL: dict[tuple, bool] = {}
-_PROVEN_SMALL_LIMIT = 1024
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1 rows).
-
-    The answer is remembered for the same plan over the same input files;
-    when a table's files change, it is counted again.
-    """
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-    if key not in _PROVEN_SMALL:
-        if len(_PROVEN_SMALL) >= _PROVEN_SMALL_LIMIT:
-            _PROVEN_SMALL.clear()
-        _PROVEN_SMALL[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _PROVEN_SMALL[key]
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if its size is proven small, else unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
-def lookup_join(df: DataFrame, lookup: DataFrame, condition: Column | str | Sequence[str],
-                how: str = "left", max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join a fact to a code or category table, broadcasting the table when it is small."""
-    return df.join(maybe_broadcast(lookup, max_broadcast_rows), condition, how)
-
 
 @dataclass(frozen=True)
 class CodeLookup:
@@ -64,8 +28,7 @@ class CodeLookup:
     out_key: str
 
 
-def decode_codes(df: DataFrame, lookups: Sequence[CodeLookup],
-                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def decode_codes(df: DataFrame, lookups: Sequence[CodeLookup]) -> DataFrame:
     """Left-join each code family, replacing the fact's code column by the lookup's code.
 
     Adds ``out_key`` and ``label`` per family. A null code never matches and an
@@ -76,66 +39,13 @@ def decode_codes(df: DataFrame, lookups: Sequence[CodeLookup],
     for i, lk in enumerate(lookups):
         key, label = f"__code{i}", f"__label{i}"
         table = lk.table.select(F.col(lk.key).alias(key), F.col(lk.label).alias(label))
-        out = lookup_join(out, table, F.col(lk.fact_column) == F.col(key), "left", max_broadcast_rows)
+        out = out.join(table, F.col(lk.fact_column) == F.col(key), "left")
         out = out.drop(lk.fact_column)
         renames[key] = lk.out_key
         renames[label] = lk.label
     return out.withColumnsRenamed(renames)
 
 
-def salt_column(df: DataFrame, buckets: int) -> Column:
-    """A deterministic salt in [0, buckets) from the row's values.
-
-    It is a hash, not a random draw, so a recomputed task (after a lost
-    executor) sends every row to the same place again.
-    """
-    return F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
-
-
-def hot_keys(df: DataFrame, key: str, min_rows: int, max_keys: int) -> list:
-    """Up to ``max_keys`` key values carrying at least ``min_rows`` rows, most frequent first.
-
-    The count is aggregated map-side first, so a hot key costs one partial
-    count per task; the returned list is bounded by ``max_keys``.
-    """
-    counted = (df.where(F.col(key).isNotNull()).groupBy(key).count()
-               .where(F.col("count") >= min_rows)
-               .orderBy(F.col("count").desc()).limit(max_keys))
-    return [r[0] for r in counted.collect()]
-
-
-def skew_safe_left_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, *,
-                        max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                        hot_key_rows: int = 1_000_000, salt_buckets: int = 32,
-                        max_hot_keys: int = 1_000) -> DataFrame:
-    """``fact LEFT JOIN dim ON fact_key = dim_key`` that survives hot keys on the fact side.
-
-    * ``dim`` of proven small size: broadcast hash join, no shuffle of the fact.
-    * otherwise the fact's hot keys (at least ``hot_key_rows`` rows each) are
-      joined separately: their fact rows are spread over ``salt_buckets``
-      salts and their (few) dim rows are copied once per salt, so no task
-      receives a whole hot key; all other keys take an ordinary shuffle join.
-
-    Column names of ``fact`` and ``dim`` must not overlap.
-    """
-    condition = F.col(fact_key) == F.col(dim_key)
-    if fits_broadcast(dim, max_broadcast_rows):
-        return fact.join(F.broadcast(dim), condition, "left")
-    hot = hot_keys(fact, fact_key, hot_key_rows, max_hot_keys)
-    if not hot:
-        return fact.join(dim, condition, "left")
-    is_hot = F.coalesce(F.col(fact_key).isin(hot), F.lit(False))
-    fact_hot = fact.where(is_hot)
-    fact_hot = fact_hot.withColumn("__salt", salt_column(fact_hot, salt_buckets))
-    dim_hot = (dim.where(F.col(dim_key).isin(hot))
-               .withColumn("__dim_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))))
-    joined_hot = (fact_hot.join(dim_hot, condition & (F.col("__salt") == F.col("__dim_salt")), "left")
-                  .drop("__salt", "__dim_salt"))
-    joined_cold = fact.where(~is_hot).join(dim.where(~F.col(dim_key).isin(hot) | F.col(dim_key).isNull()),
-                                            condition, "left")
-    return joined_hot.unionByName(joined_cold)
-
-
 def duplicate_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Key groups (non-null in every key column) that occur more than once, with their row count."""
     keyed = df.where(_all_not_null(cols))
@@ -160,14 +70,16 @@ def duplicate_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def orphan_rows(df: DataFrame, col: str, reference: DataFrame, ref_col: str) -> DataFrame:
-    """Rows whose non-null ``col`` equals no non-null ``ref_col`` value of ``reference``."""
-    keys = reference.where(F.col(ref_col).isNotNull()).select(F.col(ref_col).alias("__ref")).distinct()
+    """Rows whose non-null ``col`` equals no non-null ``ref_col`` value of ``reference``.
+
+    The reference may repeat keys: without an aggregation in between, Spark can split a hot one.
+    """
+    keys = reference.where(F.col(ref_col).isNotNull()).select(F.col(ref_col).alias("__ref"))
     return (df.where(F.col(col).isNotNull())
             .join(keys, F.col(col) == F.col("__ref"), "left_anti"))
 
 
-def mark_membership(df: DataFrame, col: str, reference: DataFrame, ref_col: str,
-                    flag: str, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def mark_membership(df: DataFrame, col: str, reference: DataFrame, ref_col: str, flag: str) -> DataFrame:
     """Add ``flag``: true when ``col`` equals some ``ref_col`` value, false when not, null for null input.
 
     A left join to the distinct reference keys with a marker column keeps SQL's
@@ -176,7 +88,7 @@ def mark_membership(df: DataFrame, col: str, reference: DataFrame, ref_col: str,
     keys = (reference.where(F.col(ref_col).isNotNull())
             .select(F.col(ref_col).alias("__member_key")).distinct()
             .withColumn("__member", F.lit(True)))
-    joined = lookup_join(df, keys, F.col(col) == F.col("__member_key"), "left", max_broadcast_rows)
+    joined = df.join(keys, F.col(col) == F.col("__member_key"), "left")
     return (joined.withColumn(flag, F.when(F.col(col).isNull(), F.lit(None).cast("boolean"))
                               .otherwise(F.coalesce(F.col("__member"), F.lit(False))))
             .drop("__member_key", "__member"))

@@ -15,18 +15,19 @@ The summary has one row per check, ready to append to a results table.
 
 from __future__ import annotations
 
-import string
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dataloom.functions.dates import parse_iso_date
 from dataloom.functions.text import (DECIMAL_TEXT_PATTERN, EMAIL_SHAPE_PATTERN, SSN_PATTERN,
                                      has_text)
 from dataloom.operators.joins import mark_membership
+from dataloom.sources.load_sql import apply_sql
 
 ROW_KINDS = ("not_null", "not_blank", "regex", "in_set", "sign", "expr", "member")
 TABLE_KINDS = ("unique", "fresh", "share", "statement")
@@ -70,9 +71,10 @@ def not_blank(binding: str, column: str, dimension: str = "completeness", **kw)
     return Check(binding, "NOT_BLANK", column, dimension, "not_blank", **kw)
 
 
-def no_duplicates(binding: str, column_id: str, column: str | None = None, **kw) -> Check:
+def no_duplicates(binding: str, column_id: str, column: str | None = None, columns: Sequence[str] = (), **kw) -> Check:
+    """No value recurs; with ``columns``, no group of their values, all non-null, does."""
     return Check(binding, "NO_DUPLICATES_IN_COLUMN_GROUPS", column_id, "duplication", "unique",
-                 column=column, **kw)
+                 column=column, params={"columns": list(columns)}, **kw)
 
 
 def fresh(column_id: str, date_column: str, days: int = 1, binding: str = "NO_DELAYED_INGESTION_DAY_LEVEL",
@@ -118,9 +120,10 @@ def custom_expr(binding: str, rule: str, column: str, template: str, dimension:
     return Check(binding, rule, column, dimension, "expr", params={"template": template, "args": args})
 
 
-def custom_statement(binding: str, rule: str, column_id: str, statement: str, dimension: str) -> Check:
-    """A table rule: a query over the relation ``data`` whose returned rows are violations."""
-    return Check(binding, rule, column_id, dimension, "statement", params={"statement": statement})
+def custom_statement(binding: str, rule: str, column_id: str, statement: str, dimension: str, **args) -> Check:
+    """A table rule: a query over the relation ``data``, with named ``$arguments``, whose rows are violations."""
+    return Check(binding, rule, column_id, dimension, "statement",
+                 params={"statement": render_template(statement, column_id, args)})
 
 
 # ---------------------------------------------------------------- compilation
@@ -131,8 +134,10 @@ def quote_path(path: str) -> str:
 
 
 def render_template(template: str, column: str, args: dict) -> str:
-    """``$column`` and ``$name`` placeholders replaced textually."""
-    return string.Template(template).substitute({"column": quote_path(column), **{k: str(v) for k, v in args.items()}})
+    """``$column`` and the named arguments replaced textually; any other ``$`` stays, such as a pattern's end."""
+    known = {"column": quote_path(column), **{k: str(v) for k, v in args.items()}}
+    names = "|".join(sorted(map(re.escape, known), key=len, reverse=True))
+    return re.sub(rf"\$({names})\b", lambda found: known[found[1]], template)
 
 
 def row_outcome(check: Check, member_flag: str | None = None) -> Column:
@@ -249,9 +254,20 @@ def _scoped(df: DataFrame, c: Check) -> DataFrame:
     return df.where(_in_scope(c)) if c.row_filter else df
 
 
+def _unique_value(c: Check) -> Column:
+    """What must not recur: the column's value, or the values of a column group as one text."""
+    columns = [F.col(name) for name in c.params.get("columns", ())]
+    if not columns:
+        return F.col(c.target)
+    filled = columns[0].isNotNull()
+    for column in columns[1:]:
+        filled = filled & column.isNotNull()
+    return F.when(filled, F.to_json(F.struct(*columns)))
+
+
 def _duplicate_counts(df: DataFrame, c: Check) -> DataFrame:
     """Rows in scope and rows whose non-null value recurs, from one map-side-combined group count."""
-    counts = (_scoped(df, c).groupBy(F.col(c.target).alias("__v"))
+    counts = (_scoped(df, c).groupBy(_unique_value(c).alias("__v"))
               .agg(F.count(F.lit(1)).alias("__n")))
     repeated = F.when(F.col("__v").isNotNull() & (F.col("__n") > 1), F.col("__n"))
     return counts.agg(F.coalesce(F.sum("__n"), F.lit(0)).alias("rows_checked"),
@@ -260,10 +276,7 @@ def _duplicate_counts(df: DataFrame, c: Check) -> DataFrame:
 
 def statement_rows(df: DataFrame, statement: str) -> DataFrame:
     """The rows a user statement returns over ``df``, which the statement names ``data``."""
-    spark: SparkSession = df.sparkSession
-    view = f"__quality_data_{uuid.uuid4().hex}"
-    df.createOrReplaceTempView(view)
-    return spark.sql(f"WITH data AS (SELECT * FROM {view}) SELECT * FROM ({statement}) AS __violations")
+    return apply_sql(df, statement, "data")
 
 
 def _statement_counts(df: DataFrame, c: Check) -> DataFrame:
@@ -336,28 +349,28 @@ def run_suite_history(df: DataFrame, checks: Sequence[Check], date_column: str,
             aggs.append(_count_if(scope & F.col(c.target).isin(c.params["values"])).alias(f"ok_{i}"))
     per_day = data.groupBy("__key").agg(*aggs)
 
-    deltas = []
-    for i, c in enumerate(checks):
-        if c.kind != "unique":
-            continue
-        vals = (data.where(_in_scope(c)).select(F.col(c.target).alias("__v"), "__key")
-                .where(F.col("__v").isNotNull()).groupBy("__v", "__key").agg(F.count(F.lit(1)).alias("__n")))
-        w = Window.partitionBy("__v").orderBy("__key")
+    # All uniqueness rules share one pass over (rule, value) pairs.
+    unique = {i: c for i, c in enumerate(checks) if c.kind == "unique"}
+    table = per_day.withColumn("__spine", F.lit(False))
+    if unique:
+        pairs = F.array(*[F.struct(F.lit(i).alias("__rule"), F.when(_in_scope(c), _unique_value(c)).cast("string").alias("__v"))
+                          for i, c in unique.items()])
+        vals = (data.select("__key", F.inline(pairs)).where(F.col("__v").isNotNull())
+                .groupBy("__rule", "__v", "__key").agg(F.count(F.lit(1)).alias("__n")))
+        w = Window.partitionBy("__rule", "__v").orderBy("__key")
         running = (vals.withColumn("__c", F.sum("__n").over(w.rowsBetween(Window.unboundedPreceding, 0)))
                    .withColumn("__next", F.lead("__key").over(w))
                    .where(F.col("__c") >= 2))
-        changes = running.select(F.inline(F.array(
+        changes = running.select("__rule", F.inline(F.array(
             F.struct((F.col("__key") + 1).alias("__key"), F.col("__c").alias("__d")),
             F.struct((F.col("__next") + 1).alias("__key"), (-F.col("__c")).alias("__d")))))
-        deltas.append(changes.where(F.col("__key").isNotNull())
-                      .groupBy("__key").agg(F.sum("__d").alias(f"dup_{i}")))
+        deltas = changes.where(F.col("__key").isNotNull()).groupBy("__key").agg(
+            *[F.sum(F.when(F.col("__rule") == i, F.col("__d"))).alias(f"dup_{i}") for i in unique])
+        table = table.unionByName(deltas.withColumn("__spine", F.lit(False)), allowMissingColumns=True)
 
     spine = spark.range(keys[0], keys[-1] + 1).where(F.col("id").isin(keys)) \
         .select(F.col("id").cast("int").alias("__key"), F.lit(True).alias("__spine"))
-    table = per_day.withColumn("__spine", F.lit(False)).unionByName(spine, allowMissingColumns=True)
-    for d in deltas:
-        table = table.unionByName(d.withColumn("__spine", F.lit(False)), allowMissingColumns=True)
-    table = table.fillna(0)
+    table = table.unionByName(spine, allowMissingColumns=True).fillna(0)
 
     order = Window.orderBy("__key")
     before = order.rangeBetween(Window.unboundedPreceding, -1)

@@ -4,8 +4,7 @@ Spark has no spatial join, and a join on a containment predicate alone
 becomes a cartesian product. Here every polygon is expanded to the grid cells
 its bounding box covers and every point to its one cell; points and polygons
 meet through an equi-join on the cell, and only those candidate pairs run the
-exact planar even-odd test. The polygon side is broadcast when its size is
-proven small; otherwise the cell join shuffles and splits hot cells.
+exact planar even-odd test.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dataloom.functions.geo import polygon_strictly_contains
-from dataloom.operators.joins import skew_safe_left_join
 
 
 def _outer_ring_bounds(rings: str) -> dict[str, F.Column]:
@@ -52,7 +50,7 @@ def polygon_cells(polygons: DataFrame, cell: float, rings: str = "zip_code_geom"
 
 
 def points_in_polygons(points: DataFrame, polygons: DataFrame, lon: str = "longitude", lat: str = "latitude",
-                       rings: str = "zip_code_geom", cell: float | None = None, **join_options) -> DataFrame:
+                       rings: str = "zip_code_geom", cell: float | None = None) -> DataFrame:
     """Each point joined to every polygon strictly containing it (inner: points in no polygon drop out).
 
     Polygon columns must not clash with point columns; ``rings`` holds the
@@ -62,7 +60,6 @@ def points_in_polygons(points: DataFrame, polygons: DataFrame, lon: str = "longi
     cells = polygon_cells(polygons, cell, rings).withColumnRenamed("__cell", "__poly_cell")
     located = points.where(F.col(lon).isNotNull() & F.col(lat).isNotNull()).withColumn(
         "__cell", _cell_key(F.floor(F.col(lon) / cell), F.floor(F.col(lat) / cell)))
-    candidates = skew_safe_left_join(located, cells, "__cell", "__poly_cell", **join_options)
-    return (candidates.where(F.col("__poly_cell").isNotNull())
+    return (located.join(cells, F.col("__cell") == F.col("__poly_cell"))
             .where(polygon_strictly_contains(rings, lon, lat))
             .drop("__cell", "__poly_cell"))

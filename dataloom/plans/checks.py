@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dataloom import schemas
 from dataloom.functions.dates import parse_iso_date
 from dataloom.functions.text import is_blank
-from dataloom.operators.joins import duplicate_rows, maybe_broadcast, orphan_rows
+from dataloom.operators.joins import duplicate_rows, orphan_rows
 from dataloom.operators.quality import custom_expr, in_set, not_null, run_suite, sign, statement_rows
 from dataloom.plans.calendar import AS_OF
 from dataloom.sources.feeds import FEEDS, read_table
@@ -194,7 +194,7 @@ def run_unknown_code_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per code family and code, authorization rows whose code has no lookup row (null codes included).
 
     The four families are unpivoted per row and anti-joined in one pass
-    against the (broadcast, size-checked) union of known codes.
+    against the union of known codes.
     """
     auths = read_table(spark, root, "raw_auths")
     pairs = auths.select(F.inline(F.array(*[
@@ -204,7 +204,7 @@ def run_unknown_code_counts(spark: SparkSession, root: str) -> DataFrame:
     for fam, table, key in CODE_FAMILIES:
         k = read_table(spark, root, table).select(F.lit(fam).alias("__family"), F.col(key).cast("bigint").alias("__code"))
         known = k if known is None else known.unionByName(k)
-    known = maybe_broadcast(known.where(F.col("__code").isNotNull()).distinct())
+    known = known.where(F.col("__code").isNotNull())
     unknown = pairs.join(known, (F.col("family") == F.col("__family")) & (F.col("code") == F.col("__code")),
                          "left_anti")
     return unknown.groupBy("family", "code").agg(F.count(F.lit(1)).alias("rows"))
@@ -230,12 +230,10 @@ def run_late_auth_arrivals(spark: SparkSession, root: str) -> DataFrame:
 def run_event_id_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Event ids delivered more than once: deliveries, distinct versions (all columns), distinct days."""
     auths = read_table(spark, root, "raw_auths")
-    whole_row = F.struct(*[F.col(c) for c in schemas.AUTH_COLUMNS + ["dt"]])
-    return (auths.where(F.col("event_ids").isNotNull()).groupBy("event_ids").agg(
-        F.count(F.lit(1)).alias("deliveries"),
-        F.count_distinct(whole_row).alias("versions"),
-        F.count_distinct("dt").alias("dts"),
-    ).where(F.col("deliveries") > 1))
+    # Few ids repeat: only their rows are compared as a whole, equal ones being counted first.
+    versions = duplicate_rows(auths, ["event_ids"]).groupBy(*schemas.AUTH_COLUMNS, "dt").agg(F.count(F.lit(1)).alias("copies"))
+    return versions.groupBy("event_ids").agg(
+        F.sum("copies").alias("deliveries"), F.count(F.lit(1)).alias("versions"), F.count_distinct("dt").alias("dts"))
 
 
 def run_freshness_by_entity(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 1) -> DataFrame:

@@ -52,6 +52,34 @@ def run_quality_scorecard(spark: SparkSession, root: str, as_of: str = AS_OF,
     return spark.read.parquet(wh.path("catalog_quality_tags"))
 
 
+def scorecard_history(results: DataFrame) -> DataFrame:
+    """Quality scores of every recorded run; a later run never changes an earlier one's row.
+
+    Results appended twice count once. A check with row counts scores its share
+    of successes, any other 100 or 0 by its verdict; a check that ended in an
+    error has no score. Scores are averaged per dimension, then over dimensions.
+    """
+    checks = results.distinct()
+    judged = F.col("success_count") + F.col("failed_count")
+    score = (F.when(judged.isNotNull(), F.when(judged > 0, 100.0 * F.col("success_count") / judged))
+             .otherwise(F.when(F.col("passed"), 100.0).when(~F.col("passed"), 0.0)))
+    renamed = (F.when(F.col("dimension") == "duplication", "uniqueness")
+               .when(F.col("dimension") == "conformance", "conformity").otherwise(F.col("dimension")))
+    names = [f"{d}_score" for d in TAG_DIMENSION_FIELDS]
+    runs = checks.withColumns({"score": score, "dimension": renamed}).groupBy("entity", "run_id").agg(
+        *[F.avg(F.when(F.col("dimension") == d, F.col("score"))).alias(f"{d}_score") for d in TAG_DIMENSION_FIELDS],
+        F.max("run_ts").alias("run_ts"))
+    given = F.filter(F.array(*names), lambda x: x.isNotNull())
+    overall = F.when(F.size(given) > 0, F.aggregate(given, F.lit(0.0), lambda total, x: total + x) / F.size(given))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("run_ts") / 86400).cast("int"))
+    return runs.select("entity", "run_id", overall.alias("quality_score"), *names, day.alias("last_profiling_date"))
+
+
+def run_quality_scorecard_history(spark: SparkSession, root: str) -> DataFrame:
+    """The scorecard of every run in the recorded quality results."""
+    return scorecard_history(read_table(spark, root, "dq_results"))
+
+
 # The three raw feeds whose daily quality history the dashboard shows.
 TREND_SUITES = {
     "customers_data": ("raw_customers", lambda s, r: suites.customer_raw_checks()),
@@ -138,9 +166,9 @@ def classify_tables(profiles: DataFrame, entities: DataFrame, as_of: str = AS_OF
         F.lit(as_of).cast("date").alias("last_profiling_date"))
 
 
-def run_classify_tables(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+def run_classify_tables(spark: SparkSession, root: str, as_of: str = AS_OF, warehouse: Warehouse | None = None) -> DataFrame:
     """Profile the four feeds, classify each, and write one classification tag per entity."""
-    wh = Warehouse.for_run(spark, "classify_tables")
+    wh = warehouse or Warehouse.for_run(spark, "classify_tables")
     profiles = run_profile_sensitive(spark, root, wh, as_of)
     entities = spark.createDataFrame([(e,) for e in FEED_ENTITIES.values()], "entity string")
     tags = classify_tables(profiles, entities, as_of)
@@ -180,9 +208,9 @@ def product_catalog(products: DataFrame, scorecard: DataFrame, publish_date: str
                       owner.alias("data_product_owner"), F.lit(publish_date).cast("date").alias("publish_date"))
 
 
-def run_product_catalog(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+def run_product_catalog(spark: SparkSession, root: str, as_of: str = AS_OF, warehouse: Warehouse | None = None) -> DataFrame:
     """Score every product, then write product-info and exchange tags per product."""
-    wh = Warehouse.for_run(spark, "product_catalog")
+    wh = warehouse or Warehouse.for_run(spark, "product_catalog")
     card = run_quality_scorecard(spark, root, as_of, wh)
     listed = spark.createDataFrame([(d, e) for d, es in PRODUCT_DOMAINS.items() for e in es],
                                    "domain string, entity string")

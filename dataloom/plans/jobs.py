@@ -46,18 +46,18 @@ def customer_day(warehouse: Warehouse, customers: DataFrame, cards: DataFrame, d
     warehouse.write(products.cc_customer_data(cards, date), "cc_customer_data", schemas.CC_CUSTOMER_DATA)
 
 
-def run_customer_products_daily(spark: SparkSession, root: str) -> DataFrame:
+def run_customer_products_daily(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The customer job for every business day and a rerun of the last; rows per product partition."""
-    wh = Warehouse.for_run(spark, "customer_products_daily")
+    wh = warehouse or Warehouse.for_run(spark, "customer_products_daily")
     customers, cards = read_table(spark, root, "raw_customers"), read_table(spark, root, "raw_cards")
     for date in schedule():
         customer_day(wh, customers, cards, date)
     return _counts(wh, ["customer_data", "customer_keysets", "tokenized_customer_data", "cc_customer_data"])
 
 
-def run_customer_keysets_rerun(spark: SparkSession, root: str) -> DataFrame:
+def run_customer_keysets_rerun(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Issue keys for 2024-03-13, 2024-03-14 and 2024-03-14 again; stored keys must not change."""
-    wh = Warehouse.for_run(spark, "customer_keysets_rerun")
+    wh = warehouse or Warehouse.for_run(spark, "customer_keysets_rerun")
     customers = read_table(spark, root, "raw_customers")
     snapshots = []
     for date in ("2024-03-13", WORKING_DATE, WORKING_DATE):
@@ -96,16 +96,16 @@ def checked_customer_load(warehouse: Warehouse, customers: DataFrame, date: str
         .where(F.col("ingest_date") == F.lit(date).cast("date"))
 
 
-def run_checked_customer_load(spark: SparkSession, root: str, on_fail: str = "abort") -> DataFrame:
-    wh = Warehouse.for_run(spark, "checked_customer_load")
+def run_checked_customer_load(spark: SparkSession, root: str, on_fail: str = "abort", warehouse: Warehouse | None = None) -> DataFrame:
+    wh = warehouse or Warehouse.for_run(spark, "checked_customer_load")
     return checked_customer_load(wh, read_table(spark, root, "raw_customers"), on_fail=on_fail)
 
 
 # ---------------------------------------------------------------- merchants
 
-def run_merchant_products_daily(spark: SparkSession, root: str) -> DataFrame:
+def run_merchant_products_daily(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """core_merchants for every business day (and a rerun), each followed by the product suite."""
-    wh = Warehouse.for_run(spark, "merchant_products_daily")
+    wh = warehouse or Warehouse.for_run(spark, "merchant_products_daily")
     merchants, mcc = read_table(spark, root, "raw_merchants"), read_table(spark, root, "mcc_codes")
     for date in schedule():
         wh.write(products.core_merchants(merchants, mcc, date), "core_merchants", schemas.CORE_MERCHANTS)
@@ -117,9 +117,9 @@ def run_merchant_products_daily(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- authorizations
 
-def run_auth_products_daily(spark: SparkSession, root: str) -> DataFrame:
+def run_auth_products_daily(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """auth_table for every business day (late events filed under their arrival day), with a rerun."""
-    wh = Warehouse.for_run(spark, "auth_products_daily")
+    wh = warehouse or Warehouse.for_run(spark, "auth_products_daily")
     auths, codes = read_table(spark, root, "raw_auths"), CodeTables.read(spark, root)
     for date in schedule():
         wh.write(products.auth_table(auths, codes, date), "auth_table", schemas.AUTH_TABLE)
@@ -152,9 +152,9 @@ def card_analytics_day(warehouse: Warehouse, spark: SparkSession, root: str, dat
                     "credit_card_transaction_data", schemas.CREDIT_CARD_TRANSACTION_DATA)
 
 
-def run_card_analytics_daily(spark: SparkSession, root: str) -> DataFrame:
+def run_card_analytics_daily(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The card analytics job for every business day and a rerun; rows per transaction partition."""
-    wh = Warehouse.for_run(spark, "card_analytics_daily")
+    wh = warehouse or Warehouse.for_run(spark, "card_analytics_daily")
     for date in schedule():
         card_analytics_day(wh, spark, root, date)
     return wh.partition_counts("credit_card_transaction_data", schemas.CREDIT_CARD_TRANSACTION_DATA)

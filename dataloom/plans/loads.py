@@ -66,9 +66,9 @@ def load_customer_files(warehouse: Warehouse, lines: DataFrame) -> list[str]:
     return dates
 
 
-def run_customer_file_load(spark: SparkSession, root: str) -> DataFrame:
+def run_customer_file_load(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Parse the customer landing files into the typed refined customer table."""
-    wh = Warehouse.for_run(spark, "customer_file_load")
+    wh = warehouse or Warehouse.for_run(spark, "customer_file_load")
     load_customer_files(wh, read_table(spark, root, "customer_files"))
     return wh.read("customers_refined", refined_ddl("raw_customers")) \
         .select(*schemas.CUSTOMER_COLUMNS, "dt", "ingest_date")
@@ -102,9 +102,9 @@ def refined_counts(warehouse: Warehouse) -> DataFrame:
     return out
 
 
-def run_refine_feeds(spark: SparkSession, root: str) -> DataFrame:
+def run_refine_feeds(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Refine the four feeds incrementally; rows per entity and ingest date afterwards."""
-    wh = Warehouse.for_run(spark, "refine_feeds")
+    wh = warehouse or Warehouse.for_run(spark, "refine_feeds")
     refine_feeds(wh, spark, root)
     return refined_counts(wh)
 
@@ -117,9 +117,9 @@ def load_lookups(spark: SparkSession, root: str, dest: str) -> None:
         append_evolving(read_table(spark, root, name), f"{dest}/{name}")
 
 
-def run_lookup_load(spark: SparkSession, root: str) -> DataFrame:
+def run_lookup_load(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the six reference tables once into an empty warehouse; rows and columns of each."""
-    wh = Warehouse.for_run(spark, "lookup_load")
+    wh = warehouse or Warehouse.for_run(spark, "lookup_load")
     load_lookups(spark, root, wh.root)
     parts = []
     for name in LOOKUP_TABLES:
@@ -134,9 +134,9 @@ def run_lookup_load(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- conversion and load SQL
 
-def run_convert_format(spark: SparkSession, root: str, fmt: str = "PARQUET", codec: str = "SNAPPY") -> DataFrame:
+def run_convert_format(spark: SparkSession, root: str, fmt: str = "PARQUET", codec: str = "SNAPPY", warehouse: Warehouse | None = None) -> DataFrame:
     """Convert the authorization feed, partitioned by dt, and read it back."""
-    wh = Warehouse.for_run(spark, "convert_format")
+    wh = warehouse or Warehouse.for_run(spark, "convert_format")
     dest = wh.path("auth_data")
     convert_format(read_table(spark, root, "raw_auths"), dest, fmt, codec)
     return read_converted(spark, dest, f"{schemas.AUTH_FEED}, dt string", fmt).select(*schemas.AUTH_COLUMNS, "dt")
@@ -168,25 +168,25 @@ def ensure_product_tables(warehouse: Warehouse) -> DataFrame:
     return out
 
 
-def run_ensure_product_tables(spark: SparkSession, root: str) -> DataFrame:
+def run_ensure_product_tables(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Create the typed product tables before any product write (a second call changes nothing)."""
-    wh = Warehouse.for_run(spark, "product_tables")
+    wh = warehouse or Warehouse.for_run(spark, "product_tables")
     ensure_product_tables(wh)
     return ensure_product_tables(wh)
 
 
-def run_write_product_partition(spark: SparkSession, root: str, mode: str = "replace") -> DataFrame:
+def run_write_product_partition(spark: SparkSession, root: str, mode: str = "replace", warehouse: Warehouse | None = None) -> DataFrame:
     """Write auth_table for 2024-03-13, then 2024-03-14 twice; the table read back."""
-    wh = Warehouse.for_run(spark, "write_product_partition")
+    wh = warehouse or Warehouse.for_run(spark, "write_product_partition")
     auths, codes = read_table(spark, root, "raw_auths"), CodeTables.read(spark, root)
     for date in ("2024-03-13", WORKING_DATE, WORKING_DATE):
         wh.write(products.auth_table(auths, codes, date), "auth_table", schemas.AUTH_TABLE, mode=mode)
     return wh.read("auth_table", schemas.AUTH_TABLE)
 
 
-def run_card_retention(spark: SparkSession, root: str, days: int = 365, as_of: str = WORKING_DATE) -> DataFrame:
+def run_card_retention(spark: SparkSession, root: str, days: int = 365, as_of: str = WORKING_DATE, warehouse: Warehouse | None = None) -> DataFrame:
     """Refine the card feed, then drop ingest-date partitions older than ``days`` before ``as_of``."""
-    wh = Warehouse.for_run(spark, "card_retention")
+    wh = warehouse or Warehouse.for_run(spark, "card_retention")
     ddl = refined_ddl("raw_cards")
     wh.write(add_ingest_date(read_table(spark, root, "raw_cards")), "cards_refined", ddl)
     wh.expire("cards_refined", ddl, days, as_of)

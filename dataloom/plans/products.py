@@ -15,7 +15,7 @@ from dataloom import schemas
 from dataloom.functions.dates import epoch_to_timestamp, parse_iso_date
 from dataloom.functions.geo import wkt_point, with_geohash
 from dataloom.operators.dedupe import distinct_rows, keep_first
-from dataloom.operators.joins import CodeLookup, decode_codes, lookup_join, skew_safe_left_join
+from dataloom.operators.joins import CodeLookup, decode_codes
 from dataloom.operators.protect import detokenize, issue_keys, rows_without_keys, tokenize
 from dataloom.operators.shape import fill_defaults, history_of, select_partition
 from dataloom.operators.spatial import points_in_polygons
@@ -167,7 +167,7 @@ def core_merchants(merchants: DataFrame, mcc_codes: DataFrame, date: str | None
     day = fill_defaults(select_partition(merchants, date), {"country": "USA"})
     categories = mcc_codes.select(F.col("mcc").alias("__mcc"),
                                   *[F.col(k).alias(v) for k, v in MCC_FIELDS.items()])
-    joined = lookup_join(day, categories, F.col("mcc") == F.col("__mcc"), "left")
+    joined = day.join(categories, F.col("mcc") == F.col("__mcc"), "left")
     return joined.select(*schemas.MERCHANT_COLUMNS, *MCC_FIELDS.values(), "ingest_date")
 
 
@@ -201,7 +201,7 @@ def auth_table(auths: DataFrame, codes: CodeTables, date: str | None = WORKING_D
     return decode_auths(select_partition(auths, date), codes)
 
 
-def join_card_analytics(auths: DataFrame, cards: DataFrame, merchants: DataFrame, **join_options) -> DataFrame:
+def join_card_analytics(auths: DataFrame, cards: DataFrame, merchants: DataFrame) -> DataFrame:
     """auth_table rows left-joined to cards (on token) and merchants (on merchant id), flat.
 
     Card columns are prefixed ``c__`` and merchant columns ``m__``; the
@@ -210,8 +210,8 @@ def join_card_analytics(auths: DataFrame, cards: DataFrame, merchants: DataFrame
     c = cards.select(*[F.col(x).alias(f"c__{x}") for x in schemas.CARD_COLUMNS], F.lit(True).alias("c__matched"))
     m = merchants.select(*[F.col(x).alias(f"m__{x}") for x in schemas.MERCHANT_COLUMNS],
                          F.lit(True).alias("m__matched"))
-    joined = skew_safe_left_join(auths, c, "cc_token", "c__token", **join_options)
-    return skew_safe_left_join(joined, m, "merchant_id", "m__merchant_id", **join_options)
+    return (auths.join(c, F.col("cc_token") == F.col("c__token"), "left")
+            .join(m, F.col("merchant_id") == F.col("m__merchant_id"), "left"))
 
 
 def nest_card_analytics(joined: DataFrame) -> DataFrame:
@@ -235,8 +235,7 @@ def nest_card_analytics(joined: DataFrame) -> DataFrame:
                          null_long().alias("version"), "ingest_date")
 
 
-def credit_card_transaction_data(auths: DataFrame, cards: DataFrame, merchants: DataFrame,
-                                 **join_options) -> DataFrame:
+def credit_card_transaction_data(auths: DataFrame, cards: DataFrame, merchants: DataFrame) -> DataFrame:
     """The nested card-analytics product: auth_table rows with their card, merchant and customer.
 
     ``auths`` is auth_table output; ``cards`` and ``merchants`` are the
@@ -245,7 +244,7 @@ def credit_card_transaction_data(auths: DataFrame, cards: DataFrame, merchants:
     days repeats the transaction. The card token comes from the
     authorization; the merchant id from the merchant side (null when unmatched).
     """
-    return nest_card_analytics(join_card_analytics(auths, cards, merchants, **join_options))
+    return nest_card_analytics(join_card_analytics(auths, cards, merchants))
 
 
 def card_match_counts(joined: DataFrame) -> DataFrame:
@@ -265,16 +264,16 @@ def _write_and_read(warehouse: Warehouse, df: DataFrame, name: str, date: str |
     return out if date is None else out.where(F.col("ingest_date") == F.lit(date).cast("date"))
 
 
-def run_customer_data(spark: SparkSession, root: str, date: str = WORKING_DATE) -> DataFrame:
+def run_customer_data(spark: SparkSession, root: str, date: str = WORKING_DATE, warehouse: Warehouse | None = None) -> DataFrame:
     """Build and write the customer_data partition of ``date``; return it."""
-    wh = Warehouse.for_run(spark, "customer_data")
+    wh = warehouse or Warehouse.for_run(spark, "customer_data")
     return _write_and_read(wh, customer_data(read_table(spark, root, "raw_customers"), date),
                            "customer_data", date)
 
 
-def run_customer_keysets(spark: SparkSession, root: str, date: str = WORKING_DATE) -> DataFrame:
+def run_customer_keysets(spark: SparkSession, root: str, date: str = WORKING_DATE, warehouse: Warehouse | None = None) -> DataFrame:
     """Issue and store keys for the day's distinct customer rows; return the key table partition."""
-    wh = Warehouse.for_run(spark, "customer_keysets")
+    wh = warehouse or Warehouse.for_run(spark, "customer_keysets")
     store_customer_keys(wh, read_table(spark, root, "raw_customers"), date)
     return wh.read("customer_keysets", schemas.CUSTOMER_KEYSETS) \
         .where(F.col("ingest_date") == F.lit(date).cast("date"))
@@ -288,57 +287,57 @@ def build_tokenized_customers(wh: Warehouse, customers: DataFrame, date: str) ->
     return _write_and_read(wh, tokenized_customer_data(keysets), "tokenized_customer_data", date)
 
 
-def run_tokenized_customer_data(spark: SparkSession, root: str, date: str = WORKING_DATE) -> DataFrame:
-    wh = Warehouse.for_run(spark, "tokenized_customer_data")
+def run_tokenized_customer_data(spark: SparkSession, root: str, date: str = WORKING_DATE, warehouse: Warehouse | None = None) -> DataFrame:
+    wh = warehouse or Warehouse.for_run(spark, "tokenized_customer_data")
     return build_tokenized_customers(wh, read_table(spark, root, "raw_customers"), date)
 
 
-def run_detokenized_customer_data(spark: SparkSession, root: str, date: str = WORKING_DATE) -> DataFrame:
+def run_detokenized_customer_data(spark: SparkSession, root: str, date: str = WORKING_DATE, warehouse: Warehouse | None = None) -> DataFrame:
     """Tokenize the day's customers, then decrypt them again with the stored keys."""
-    wh = Warehouse.for_run(spark, "detokenized_customer_data")
+    wh = warehouse or Warehouse.for_run(spark, "detokenized_customer_data")
     tokens = build_tokenized_customers(wh, read_table(spark, root, "raw_customers"), date)
     keysets = wh.read("customer_keysets", schemas.CUSTOMER_KEYSETS) \
         .where(F.col("ingest_date") == F.lit(date).cast("date"))
     return detokenized_customer_data(tokens, keysets)
 
 
-def run_cc_customer_data(spark: SparkSession, root: str, date: str = WORKING_DATE) -> DataFrame:
-    wh = Warehouse.for_run(spark, "cc_customer_data")
+def run_cc_customer_data(spark: SparkSession, root: str, date: str = WORKING_DATE, warehouse: Warehouse | None = None) -> DataFrame:
+    wh = warehouse or Warehouse.for_run(spark, "cc_customer_data")
     return _write_and_read(wh, cc_customer_data(read_table(spark, root, "raw_cards"), date),
                            "cc_customer_data", date)
 
 
-def run_tokenized_card_data(spark: SparkSession, root: str, date: str = WORKING_DATE) -> DataFrame:
+def run_tokenized_card_data(spark: SparkSession, root: str, date: str = WORKING_DATE, warehouse: Warehouse | None = None) -> DataFrame:
     """Key and store the day's card rows, then encrypt card number and security code."""
-    wh = Warehouse.for_run(spark, "tokenized_card_data")
+    wh = warehouse or Warehouse.for_run(spark, "tokenized_card_data")
     store_card_keys(wh, cc_customer_data(read_table(spark, root, "raw_cards"), date))
     keys = wh.read("card_keys", schemas.CARD_KEYS).where(F.col("ingest_date") == F.lit(date).cast("date"))
     return tokenized_card_data(keys)
 
 
-def run_core_merchants(spark: SparkSession, root: str, date: str = WORKING_DATE) -> DataFrame:
-    wh = Warehouse.for_run(spark, "core_merchants")
+def run_core_merchants(spark: SparkSession, root: str, date: str = WORKING_DATE, warehouse: Warehouse | None = None) -> DataFrame:
+    wh = warehouse or Warehouse.for_run(spark, "core_merchants")
     df = core_merchants(read_table(spark, root, "raw_merchants"), read_table(spark, root, "mcc_codes"), date)
     return _write_and_read(wh, df, "core_merchants", date)
 
 
-def run_auth_table(spark: SparkSession, root: str, date: str = WORKING_DATE) -> DataFrame:
-    wh = Warehouse.for_run(spark, "auth_table")
+def run_auth_table(spark: SparkSession, root: str, date: str = WORKING_DATE, warehouse: Warehouse | None = None) -> DataFrame:
+    wh = warehouse or Warehouse.for_run(spark, "auth_table")
     df = auth_table(read_table(spark, root, "raw_auths"), CodeTables.read(spark, root), date)
     return _write_and_read(wh, df, "auth_table", date)
 
 
-def card_analytics_joined_all_days(spark: SparkSession, root: str, **join_options) -> DataFrame:
+def card_analytics_joined_all_days(spark: SparkSession, root: str) -> DataFrame:
     """The flat card-analytics join for every valid arrival day, against every loaded card and merchant."""
     auths = auth_table(read_table(spark, root, "raw_auths"), CodeTables.read(spark, root), None)
     cards = cc_customer_data(read_table(spark, root, "raw_cards"), None)
     merchants = core_merchants(read_table(spark, root, "raw_merchants"), read_table(spark, root, "mcc_codes"), None)
-    return join_card_analytics(auths, cards, merchants, **join_options)
+    return join_card_analytics(auths, cards, merchants)
 
 
-def card_analytics_for_all_days(spark: SparkSession, root: str, **join_options) -> DataFrame:
+def card_analytics_for_all_days(spark: SparkSession, root: str) -> DataFrame:
     """credit_card_transaction_data for every valid arrival day."""
-    return nest_card_analytics(card_analytics_joined_all_days(spark, root, **join_options))
+    return nest_card_analytics(card_analytics_joined_all_days(spark, root))
 
 
 def run_card_analytics_match_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -346,9 +345,9 @@ def run_card_analytics_match_counts(spark: SparkSession, root: str) -> DataFrame
     return card_match_counts(card_analytics_joined_all_days(spark, root))
 
 
-def run_credit_card_transaction_data(spark: SparkSession, root: str, date: str = WORKING_DATE) -> DataFrame:
+def run_credit_card_transaction_data(spark: SparkSession, root: str, date: str = WORKING_DATE, warehouse: Warehouse | None = None) -> DataFrame:
     """The working day's card-analytics partition, joined to cards and merchants of every loaded day."""
-    wh = Warehouse.for_run(spark, "credit_card_transaction_data")
+    wh = warehouse or Warehouse.for_run(spark, "credit_card_transaction_data")
     auths = auth_table(read_table(spark, root, "raw_auths"), CodeTables.read(spark, root), date)
     cards = cc_customer_data(read_table(spark, root, "raw_cards"), None)
     merchants = core_merchants(read_table(spark, root, "raw_merchants"), read_table(spark, root, "mcc_codes"), None)

@@ -64,8 +64,7 @@ def convert_format(df: DataFrame, dest: str, fmt: str = "PARQUET", codec: str =
     # One value per existing partition folder: bounded by the partition count.
     existing = [r[0] for r in existing_partitions(spark, dest, key).collect()]
     if if_exists == "FAIL" and existing:
-        if df.where(F.col(key).isin(existing)).limit(1).count():
-            raise FileExistsError(f"destination {dest} already holds partitions of this input")
+        raise FileExistsError(f"destination {dest} already holds partitions")
     rows = df
     if if_exists == "SKIP" and existing:
         rows = df.where(~F.col(key).isin(existing) | F.col(key).isNull())

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dataloom.functions.dates import parse_iso_date
-from dataloom.operators.joins import skew_safe_left_join
 
+# Casting text also reads "NaN", "1.5d" or "0x1p3", which are no decimal numbers.
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 NUMERIC_TYPES = ("bigint", "int", "double", "float", "smallint", "tinyint")
 
 
@@ -27,9 +28,7 @@ def split_landing_lines(lines: DataFrame, sep: str = "|") -> DataFrame:
     """Data lines with their file's header fields and their own fields.
 
     One trailing carriage return is removed and empty data lines are skipped.
-    The header of each file is joined back by path (broadcast when the number
-    of files is proven small; otherwise a join that splits files with very
-    many lines over several tasks).
+    The header of each file is joined back by path.
     """
     clean = lines.withColumn("__text", F.regexp_replace("line", "\r\\z", ""))
     pattern = re.escape(sep)
@@ -37,7 +36,7 @@ def split_landing_lines(lines: DataFrame, sep: str = "|") -> DataFrame:
                .select(F.col("path").alias("__hpath"), F.split("__text", pattern, -1).alias("__header")))
     data = (clean.where((F.col("line_no") > 1) & (F.col("__text") != ""))
             .select("path", "line_no", "line", F.split("__text", pattern, -1).alias("__fields")))
-    return skew_safe_left_join(data, headers, "path", "__hpath").drop("__hpath")
+    return data.join(headers, F.col("path") == F.col("__hpath"), "left").drop("__hpath")
 
 
 def assign_fields(split: DataFrame, schema: StructType, optional: Sequence[str] = ()) -> DataFrame:
@@ -54,7 +53,7 @@ def assign_fields(split: DataFrame, schema: StructType, optional: Sequence[str]
         raw = F.when(raw != "", raw)
         type_name = field.dataType.simpleString()
         if type_name in NUMERIC_TYPES:
-            value = raw.try_cast(field.dataType)
+            value = F.when(raw.rlike(NUMBER_PATTERN), raw.try_cast(field.dataType))
             parse_failures.append(raw.isNotNull() & value.isNull())
         else:
             value = raw.cast(field.dataType)

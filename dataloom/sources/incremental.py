@@ -14,7 +14,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dataloom.operators.joins import maybe_broadcast
 from dataloom.operators.shape import add_ingest_date
 from dataloom.sources.tables import Warehouse
 
@@ -37,7 +36,7 @@ def mark_loaded(warehouse: Warehouse, entity: str, units: Sequence[str]) -> None
 def new_units(source: DataFrame, warehouse: Warehouse, entity: str, unit: str = "dt") -> list[str]:
     """Partition values of ``source`` not yet copied (one value per source partition, so few)."""
     present = source.select(F.col(unit).alias("unit")).where(F.col("unit").isNotNull()).distinct()
-    missing = present.join(maybe_broadcast(loaded_units(warehouse, entity)), "unit", "left_anti")
+    missing = present.join(loaded_units(warehouse, entity), "unit", "left_anti")
     return sorted(r[0] for r in missing.collect())
 
 

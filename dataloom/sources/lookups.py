@@ -27,7 +27,7 @@ def append_evolving(df: DataFrame, path: str) -> None:
         known = {f.name.lower(): f for f in existing.fields}
         for f in df.schema.fields:
             old = known.get(f.name.lower())
-            if old is not None and old.dataType != f.dataType:
+            if old is not None and old.dataType.simpleString() != f.dataType.simpleString():
                 raise TypeError(f"column {f.name} changes type from {old.dataType.simpleString()} "
                                 f"to {f.dataType.simpleString()}; nothing was written")
     df.write.mode("append").parquet(path)

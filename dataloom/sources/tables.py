@@ -58,7 +58,9 @@ class Warehouse:
         if name in self._created or self.exists(name):
             return self.path(name)
         empty = self.spark.createDataFrame([], struct_of(self.spark, ddl))
-        empty.write.mode("ignore").partitionBy(*partition_by).parquet(self.path(name))
+        # A partition without rows holds the column types, so that any reader finds them.
+        first = "/".join(f"{c}={'1970-01-01' if c.endswith('date') else 'none'}" for c in partition_by)
+        empty.drop(*partition_by).coalesce(1).write.mode("ignore").parquet(f"{self.path(name)}/{first}")
         self._created.add(name)
         self._known.add(name)
         return self.path(name)
@@ -68,8 +70,7 @@ class Warehouse:
         """Write ``df`` into the table, coerced to its declared types."""
         if mode not in WRITE_MODES:
             raise ValueError(f"mode must be one of {WRITE_MODES}")
-        if not self.exists(name):
-            self._created.add(name)
+        self.ensure(name, ddl, partition_by)
         rows = conform(df, struct_of(self.spark, ddl))
         writer = rows.write.partitionBy(*partition_by)
         if mode == "replace":

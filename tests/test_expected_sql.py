@@ -5,12 +5,15 @@ from __future__ import annotations
 
 import pytest
 
-from dataloom.plans import checks, governance, jobs, loads, products, suites
+from dataloom.plans import activity, checks, governance, jobs, loads, products, suites
 from dataloom.plans.expected import expected_sql, queries_with_expected_sql
 
 from .conftest import ODD, SMALL, assert_same_rows, duck, duck_rows, spark_rows
 
 QUERIES = {
+    "merchant_activity_daily": activity.run_merchant_activity_daily,
+    "customer_contact_history": activity.run_customer_contact_history,
+    "quality_scorecard_history": governance.run_quality_scorecard_history,
     "cc_customer_data": products.run_cc_customer_data,
     "core_merchants": products.run_core_merchants,
     "auth_table": products.run_auth_table,

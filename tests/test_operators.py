@@ -15,9 +15,8 @@ from dataloom.functions.dates import epoch_to_timestamp, parse_iso_date
 from dataloom.functions.geo import polygon_strictly_contains, with_geohash, wkt_point
 from dataloom.functions.text import shortest_decimal
 from dataloom.operators.dedupe import keep_first
-from dataloom.operators.joins import duplicate_rows, mark_membership, skew_safe_left_join
-from dataloom.operators.quality import (check_scores, fresh, member_of, not_blank, not_null, run_suite,
-                                        share_in)
+from dataloom.operators.joins import duplicate_rows, mark_membership
+from dataloom.operators.quality import (check_scores, custom_expr, custom_statement, fresh, member_of, no_duplicates, not_blank, not_null, run_suite, share_in)
 from dataloom.sources.convert import convert_format, existing_partitions, writer_options
 
 GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
@@ -132,15 +131,15 @@ def test_check_scores(spark):
     assert scores == [("completeness", 75.0), ("completeness", None), ("uniqueness", 0.0)]
 
 
-def test_salted_join_equals_plain_join(spark):
-    # One hot key carries most rows; the salted path must give exactly the plain join's rows.
-    facts = [("hot", i) for i in range(300)] + [("cold", 1), (None, 2), ("none", 3), ("hot", 0)]
-    fact = spark.createDataFrame(facts, "k string, v bigint")
-    dim = spark.createDataFrame([("hot", "H1"), ("hot", "H2"), ("cold", "C"), (None, "N")], "dk string, label string")
-    salted = skew_safe_left_join(fact, dim, "k", "dk", max_broadcast_rows=1, hot_key_rows=10, salt_buckets=4)
-    plain = fact.join(dim, F.col("k") == F.col("dk"), "left")
-    assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, plain.collect()))
-    assert salted.count() == 2 * 301 + 3
+def test_unique_column_groups_and_statement_arguments(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 2), ("a", 2), ("b", None), ("b", None)], "k string, v int")
+    checks = [no_duplicates("PAIRS", "k", columns=["k", "v"]),
+              custom_statement("BIG", "OVER", "v", "SELECT * FROM data WHERE v > $most -- too large\n;", "accuracy", most=1),
+              custom_statement("NONE", "OVER", "v", "SELECT * FROM data WHERE v > $most;", "accuracy", most=5),
+              custom_expr("TEXT", "LETTER", "k", "$column rlike '^[a-b]$'", "conformance")]
+    found = {r.binding_id: (r.violation_count, r.passed) for r in run_suite(df, checks, "2024-03-15").collect()}
+    assert found == {"PAIRS": (2, False), "BIG": (2, False), "NONE": (0, True), "TEXT": (None, True)}
+    assert not spark.catalog.tableExists("data")
 
 
 def square(x0, y0, x1, y1):

@@ -10,6 +10,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from dataloom.operators.quality import not_blank, not_null, run_suite, valid_email
+from dataloom.operators.joins import orphan_rows
 from dataloom.plans import products
 from dataloom.sources.feeds import CodeTables, read_table
 
@@ -69,12 +70,22 @@ def test_no_python_udfs_in_product_plans(spark):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_hot_keys_are_split_across_salts(spark):
-    from dataloom.operators.joins import skew_safe_left_join
-    fact = spark.range(2000).select(F.when(F.col("id") % 10 < 8, F.lit("hot")).otherwise(F.col("id").cast("string"))
-                                    .alias("k"), "id")
-    dim = spark.range(500).select(F.col("id").cast("string").alias("dk")).union(
-        spark.createDataFrame([("hot",)], "dk string"))
-    joined = skew_safe_left_join(fact, dim, "k", "dk", max_broadcast_rows=10, hot_key_rows=100, salt_buckets=8)
-    assert "__salt" in plan_of(joined)
-    assert joined.count() == 2000
+def test_spark_splits_the_hot_merchant_of_card_analytics(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        orphans = orphan_rows(spark.range(0, 60000, 1, 8).selectExpr("if(id % 10 < 8, 'hot', cast(id as string)) k", "id"), "k",
+                              spark.range(500).selectExpr("cast(id as string) r"), "r")
+        assert orphans.count() == 60000 - 100
+        orphans.collect()
+        assert "skew=true" in plan_of(orphans)
+        analytics = products.card_analytics_for_all_days(spark, SMALL)
+        assert plan_tree(analytics).count("raw_auths") <= 1
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

@@ -125,6 +125,8 @@ def rare_shingle_pairs(apart: DataFrame, texts: DataFrame, shingle: int, similar
     With every text's shingles sorted from rare to common, two similar texts
     must share one of their first: few enough can differ. The shorter text needs
     a larger share in common, so fewer of its shingles have to be looked at.
+    All that two texts share lies at or after the first shingle they share, so
+    a pair only meets on a shingle with enough of both texts left from there.
     Texts that only share what a whole group has in common never meet.
     """
     found = shingle_table(texts, shingle)
@@ -136,10 +138,11 @@ def rare_shingle_pairs(apart: DataFrame, texts: DataFrame, shingle: int, similar
     needed = lambda share: F.col("size") - F.ceil(share * F.col("size") - 1e-6)
     first = stored(first.where(F.col("slot") <= needed(similarity)).join(apart, "doc"), "rare-shingles")
     short = (first.where(F.col("slot") <= needed(2 * similarity / (1 + similarity)))
-             .select("shingle", *[F.col(c).alias(f"{c}2") for c in ("doc", "size", "common", "root")]))
+             .select("shingle", *[F.col(c).alias(f"{c}2") for c in ("doc", "size", "slot", "common", "root")]))
+    most_shared = F.least("common", "common2", F.col("size") - F.col("slot"), F.col("size2") - F.col("slot2"))
     return (first.join(short, "shingle")
             .where((F.col("root") != F.col("root2")) & (F.struct("size2", "doc2") < F.struct("size", "doc"))
-                   & (F.least("common", "common2") >= similarity / (1 + similarity) * (F.col("size") + F.col("size2")) - 1e-6))
+                   & (most_shared >= similarity / (1 + similarity) * (F.col("size") + F.col("size2")) - 1e-6))
             .select(F.least("doc", "doc2").alias("a"), F.greatest("doc", "doc2").alias("b")).distinct())
 
 

@@ -8,6 +8,8 @@ written to tag tables of the catalog (one row per entity and tag).
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -115,14 +117,8 @@ def run_quality_trend(spark: SparkSession, root: str, first_run: str = "2024-03-
 
 # ---------------------------------------------------------------- sensitive data
 
-def run_profile_sensitive(spark: SparkSession, root: str, warehouse: Warehouse | None = None,
-                          run_ts: str | None = None) -> DataFrame:
-    """Profile every column of the four raw feeds and append the profile to the profiles table."""
-    wh = warehouse or Warehouse.for_run(spark, "profile_sensitive")
-    parts = [profile_columns(read_table(spark, root, t), FEED_ENTITIES[t]) for t in FEEDS]
-    profile = parts[0]
-    for p in parts[1:]:
-        profile = profile.unionByName(p)
+def record_profile(wh: Warehouse, profile: DataFrame, run_ts: str | None = None) -> DataFrame:
+    """Append a profile to the central profiles table; return the recorded rows."""
     ts = F.lit(run_ts).cast("timestamp") if run_ts else F.current_timestamp()
     run_id = uuid.uuid4().hex
     wh.write(profile.withColumn("run_ts", ts).withColumn("run_id", F.lit(run_id)), "profiles",
@@ -131,6 +127,14 @@ def run_profile_sensitive(spark: SparkSession, root: str, warehouse: Warehouse |
             .select("entity", "column_path", "info_type", "non_null_count", "match_count"))
 
 
+def run_profile_sensitive(spark: SparkSession, root: str, warehouse: Warehouse | None = None,
+                          run_ts: str | None = None) -> DataFrame:
+    """Profile every column of the four raw feeds and append the profile to the profiles table."""
+    wh = warehouse or Warehouse.for_run(spark, "profile_sensitive")
+    parts = [profile_columns(read_table(spark, root, t), FEED_ENTITIES[t]) for t in FEEDS]
+    return record_profile(wh, reduce(DataFrame.unionByName, parts), run_ts)
+
+
 def _level_rank(level):
     return F.when(level == "HIGH", 3).when(level == "MODERATE", 2).otherwise(1)
 
@@ -176,6 +180,61 @@ def run_classify_tables(spark: SparkSession, root: str, as_of: str = AS_OF, ware
     return spark.read.parquet(wh.path("catalog_classification_tags"))
 
 
+def configure_tags(tags: DataFrame, configured: Mapping[str, Mapping[str, object]]) -> DataFrame:
+    """Classification tags in which the values configured for an entity win over derived ones.
+
+    ``configured`` maps an entity to tag fields and their values. The risk
+    follows the resulting sensitivity, one level lower when the entity is
+    restricted, unless it is configured itself. An unknown field raises.
+    """
+    unknown = {name for fields in configured.values() for name in fields} - set(tags.columns[1:])
+    if unknown:
+        raise ValueError(f"unknown tag fields: {sorted(unknown)}")
+
+    def with_configured(df: DataFrame, names: list[str]) -> DataFrame:
+        chosen = {}
+        for name in names:
+            value = F.col(name)
+            for entity, fields in configured.items():
+                if name in fields:
+                    given = F.lit(fields[name]).cast(tags.schema[name].dataType)
+                    value = F.when(F.col("entity") == entity, given).otherwise(value)
+            chosen[name] = value
+        return df.withColumns(chosen)
+
+    tags = with_configured(tags, [name for name in tags.columns[1:] if name != "risk_score"])
+    lower = F.when(F.col("sensitivity_score") == "HIGH", "MODERATE").otherwise("LOW")
+    risk = F.when(F.col("is_restricted"), lower).otherwise(F.col("sensitivity_score"))
+    return with_configured(tags.withColumn("risk_score", risk), ["risk_score"])
+
+
+# Products whose columns are scanned for the catalog, by the suite that builds them for all days.
+CLASSIFIED_PRODUCTS = {
+    "customer_data": suites.customer_product_entity,
+    "tokenized_customer_data": suites.tokenized_customer_entity,
+    "cc_customer_data": suites.card_product_entity,
+    "core_merchants": suites.merchant_product_entity,
+    "auth_table": suites.auth_product_entity,
+}
+PRODUCT_TAGS = {
+    "tokenized_customer_data": {"is_encrypted": True, "encryption_key_type": "AES_GCM_256"},
+    "core_merchants": {"sensitivity_score": "HIGH"},
+}
+
+
+def run_product_classification(spark: SparkSession, root: str, as_of: str = AS_OF, warehouse: Warehouse | None = None,
+                               configured: Mapping[str, Mapping[str, object]] = PRODUCT_TAGS) -> DataFrame:
+    """Scan all columns of every product, record the profile, and write one classification tag per product."""
+    wh = warehouse or Warehouse.for_run(spark, "product_classification")
+    parts = [profile_columns(build(spark, root, wh).drop("key_id"), entity)
+             for entity, build in CLASSIFIED_PRODUCTS.items()]
+    profile = record_profile(wh, reduce(DataFrame.unionByName, parts), as_of)
+    entities = spark.createDataFrame([(e,) for e in CLASSIFIED_PRODUCTS], "entity string")
+    tags = configure_tags(classify_tables(profile, entities, as_of), configured)
+    tags.write.mode("overwrite").parquet(wh.path("catalog_product_classification_tags"))
+    return spark.read.parquet(wh.path("catalog_product_classification_tags"))
+
+
 # ---------------------------------------------------------------- catalog
 
 # Data products by domain.

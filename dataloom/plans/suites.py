@@ -129,6 +129,10 @@ def tokenized_customer_entity(spark: SparkSession, root: str, wh: Warehouse) ->
     return _materialized(wh, products.tokenized_customer_data(keysets), "tokenized_customer_data")
 
 
+def card_product_entity(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
+    return products.cc_customer_data(read_table(spark, root, "raw_cards"), None)
+
+
 def merchant_product_entity(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
     return products.core_merchants(read_table(spark, root, "raw_merchants"), read_table(spark, root, "mcc_codes"),
                                    None)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from dataloom.plans import activity, checks, governance, jobs, loads, products, suites
+from dataloom.plans import activity, checks, configured, governance, jobs, loads, products, suites
 from dataloom.plans.expected import expected_sql, queries_with_expected_sql
 
 from .conftest import ODD, SMALL, assert_same_rows, duck, duck_rows, spark_rows
@@ -32,6 +32,7 @@ QUERIES = {
     "custom_expr_check": checks.run_custom_expr_check,
     "custom_statement_check": checks.run_custom_statement_check,
     "scoped_rule_check": checks.run_scoped_rule_check,
+    "configured_suite_run": configured.run_configured_suite,
     "customer_raw_suite": suites.run_customer_raw_suite,
     "merchant_raw_suite": suites.run_merchant_raw_suite,
     "auth_raw_suite": suites.run_auth_raw_suite,

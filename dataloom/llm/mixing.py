@@ -11,6 +11,7 @@ from dataloom.llm.ranks import running_positions
 from dataloom.llm.tables import table
 
 WORD = r"[^\x20\x09-\x0D]+"
+SPREAD = 64  # parts into which the rows of one source are dealt when they meet its target
 
 
 def source_targets(sized: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
@@ -40,6 +41,17 @@ def source_targets(sized: DataFrame, weights: Sequence[float], share: float, mos
                           F.when(F.col("stops"), F.col("stop")).otherwise(level * F.col("weight")).alias("target"))
 
 
+def with_source_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """Join each row to the one row of facts of its source.
+
+    The facts are repeated for every part of a source, so that a source with most
+    of the rows is spread over many tasks and later sums are combined there first.
+    """
+    parts = facts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return (rows.withColumn("part", F.pmod("position", F.lit(SPREAD)).cast("int"))
+            .join(parts, ["no_source", "source", "part"]).drop("part"))
+
+
 def copies_at(position: Column, rate: Column, offset: Column) -> Column:
     """How many integers the running sum of ``rate`` crosses at this position, starting from ``offset``."""
     return F.floor((position + 1) * rate + offset) - F.floor(position * rate + offset)
@@ -84,9 +96,9 @@ def sample_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share:
     placed = running_positions(sized, ["size", "mixed", "doc_id"], ["no_source", "source"], label="mix")
     targets = source_targets(placed, weights, share, most)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    mixed = placed.join(targets, ["no_source", "source"]).withColumn("rate", rate)
+    mixed = with_source_facts(placed, targets).withColumn("rate", rate)
     offsets = nearest_offsets(mixed, seed)
-    mixed = (mixed.join(offsets, ["no_source", "source"])
+    mixed = (with_source_facts(mixed, offsets)
              .withColumn("copies", copies_at(F.col("position"), F.col("rate"), F.col("start")).cast("int")))
     return mixed.select("doc_id", "size", "source_size", "target",
                         (F.col("size") * F.col("copies")).cast("long").alias("taken"), "copies")

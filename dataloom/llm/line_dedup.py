@@ -2,34 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dataloom.llm.mixing import WORD
 from dataloom.llm.tables import stored, table
 
 
-def line_windows(keyed: DataFrame, run: int) -> DataFrame:
-    """Every window of ``run`` lines with its fingerprint, the smallest line hash in it.
+def line_windows(keyed: DataFrame, run: int, words: int) -> DataFrame:
+    """Every window of lines that counts as a run, with its fingerprint, the smallest line hash in it.
 
-    Neighbouring windows mostly share their smallest line, so few lines become
-    fingerprints, yet equal windows always have equal ones.
+    A window has ``run`` lines, or fewer that hold at least ``words`` words or are
+    the whole text. One that two shorter windows cover is left out, as these
+    repeat wherever it does. Neighbouring windows mostly share their smallest
+    line, so few lines become fingerprints, yet equal windows always have equal ones.
     """
-    hashes = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    lines = F.split("text", "\n")
     blank = F.xxhash64(F.lit(""))
-    window = F.slice(F.col("hashes"), F.col("start") + 1, run)
-    return (keyed.select("doc_id", "row_key", hashes.alias("hashes"))
-            .where(F.size("hashes") >= run)
-            .select("*", F.explode(F.sequence(F.lit(0), F.size("hashes") - run)).alias("start"))
-            .select("doc_id", "row_key", "start", F.array_min(window).alias("fingerprint"),
-                    F.array_max(window).alias("largest"),
-                    (F.col("start") + F.array_position(window, F.array_min(window)) - 1).alias("at"),
-                    F.xxhash64(window).alias("lines"))
-            .where((F.col("fingerprint") != blank) | (F.col("largest") != blank)).drop("largest"))
-
-
-def repeated_lines(keyed: DataFrame, run: int) -> DataFrame:
+    size = F.size("hashes")
+
+    def wordy(first: int, length: int) -> Column:
+        return sum(F.get("words", F.col("start") + k) for k in range(first, first + length)) >= words
+
+    windows = []
+    for length in range(1, run + 1):
+        hashes = F.slice("hashes", F.col("start") + 1, length)
+        counts = F.lit(True) if length == run else wordy(0, length)
+        if length > 1:
+            counts = counts & ~(wordy(0, length - 1) & wordy(1, length - 1))
+        found = F.when((F.col("start") + length <= size) & counts,
+                       F.struct(hashes.alias("hashes"), F.xxhash64(hashes).alias("lines")))
+        if length < run:
+            # A short text only equals other whole texts, not the same lines within a longer one.
+            whole = (F.col("start") == 0) & (size == length) & ~wordy(0, length)
+            found = found.when(whole, F.struct(hashes.alias("hashes"), F.xxhash64(hashes, F.lit("whole")).alias("lines")))
+        windows.append(found)
+    fingerprint = F.array_min(F.filter("window.hashes", lambda line: line != blank))
+    return (keyed.where("text is not null")
+            .select("doc_id", "row_key", F.transform(lines, lambda line: F.xxhash64(line)).alias("hashes"),
+                    F.transform(lines, lambda line: F.regexp_count(line, F.lit(WORD))).alias("words"))
+            .select("*", F.explode(F.sequence(F.lit(0), size - 1)).alias("start"))
+            .select("doc_id", "row_key", "start", F.explode(F.array_compact(F.array(*windows))).alias("window"))
+            .select("doc_id", "row_key", "start", F.size("window.hashes").alias("length"),
+                    fingerprint.alias("fingerprint"),
+                    (F.col("start") + F.array_position("window.hashes", fingerprint) - 1).alias("at"), "window.lines")
+            .where("fingerprint is not null"))
+
+
+def repeated_lines(keyed: DataFrame, run: int, words: int) -> DataFrame:
     """Per document, the sorted numbers of its lines that lie in a run found earlier."""
-    windows = stored(line_windows(keyed, run), "line-windows")
+    windows = stored(line_windows(keyed, run, words), "line-windows")
     # Winnowing: only fingerprints found at two places can lie in a repeated run.
     places = windows.select("fingerprint", "doc_id", "row_key", "at").distinct()
     found = places.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("fingerprint")
@@ -41,14 +63,19 @@ def repeated_lines(keyed: DataFrame, run: int) -> DataFrame:
     later = matched.join(firsts, "lines").where(place != F.col("first"))
     # A run that overlaps its own first occurrence leaves that one whole.
     same = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("row_key") == F.col("first.row_key"))
-    start = F.when(same, F.greatest(F.col("start"), F.col("first.start") + run)).otherwise(F.col("start"))
-    removed = later.select("row_key", F.explode(F.sequence(start, F.col("start") + run - 1)).alias("line"))
+    start = F.when(same, F.greatest(F.col("start"), F.col("first.start") + F.col("length"))).otherwise(F.col("start"))
+    end = F.col("start") + F.col("length") - 1
+    removed = later.select("row_key", F.explode(F.sequence(start, end)).alias("line"))
     return removed.groupBy("row_key").agg(F.sort_array(F.collect_set("line")).alias("removed"))
 
 
 def remove_repeated_lines(docs: DataFrame, run: int = 3, id_column: str = "doc_id",
-                          text_column: str = "text") -> DataFrame:
-    """The documents without the lines that lie in a run of at least ``run`` lines found earlier.
+                          text_column: str = "text", words: int = 20) -> DataFrame:
+    """The documents without the lines that lie in a run found earlier.
+
+    A run is at least ``run`` consecutive lines, or fewer that hold at least
+    ``words`` words, so a long passage on one line goes and a short common
+    sentence stays. A text shorter than that is a run only as a copy of a whole text.
 
     Documents are read in the order of their ids, lines in their order; a run
     is repeated if the same consecutive lines start at an earlier place, in
@@ -64,7 +91,7 @@ def remove_repeated_lines(docs: DataFrame, run: int = 3, id_column: str = "doc_i
     keyed = row.select("doc", F.col(f"doc.`{id_column}`").alias("doc_id"),
                        F.col(f"doc.`{text_column}`").alias("text"))
     keyed = keyed.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    removed = repeated_lines(keyed, run)
+    removed = repeated_lines(keyed, run, words)
     lines = F.split("text", "\n")
     # Between two removed lines, and before the first and after the last, whole stretches stay.
     start = lambda k: F.when(k == 0, 0).otherwise(F.get("removed", k - 1) + 1)

@@ -134,12 +134,14 @@ def test_repeated_runs_of_lines_go_once(docs, rows):
     first, removed = {}, collections.defaultdict(set)
     for doc, text, *_ in rows:
         lines = text.split("\n") if text is not None else []
-        for i in range(len(lines) - 2):
-            run = tuple(lines[i:i + 3])
-            if any(run):
-                start = first.setdefault(run, (doc, i))
-                if start != (doc, i):
-                    removed[doc].update(x for x in range(i, i + 3) if start[0] != doc or x >= start[1] + 3)
+        for n in (1, 2, 3):
+            for i in range(len(lines) - n + 1):
+                run = tuple(lines[i:i + n])
+                long = n == 3 or sum(len(words_of(x)) for x in run) >= 20
+                if any(run) and (long or n == len(lines)):
+                    start = first.setdefault((run, long), (doc, i))
+                    if start != (doc, i):
+                        removed[doc].update(x for x in range(i, i + n) if start[0] != doc or x >= start[1] + n)
     out = remove_repeated_lines(docs)
     assert out.columns[:5] == docs.columns
     found = by_id(out)
@@ -149,6 +151,16 @@ def test_repeated_runs_of_lines_go_once(docs, rows):
         assert (found[doc]["text"], found[doc]["lines_removed"]) == (expected, len(removed[doc]))
 
 
+def test_long_lines_and_short_copies_are_repeats_but_common_sentences_stay(spark):
+    # Texts made up for the test.
+    passage, half = " ".join(f"w{i}" for i in range(55)), " ".join(f"h{i}" for i in range(12))
+    texts = [f"Start.\n{passage}\nThanks.", f"Thanks.\nOther.\n{passage}", passage, f"a\n{half}\n{half} b\nc",
+             f"d\n{half}\n{half} b\ne", f"{half}\nf", "One short line.", "One short line.", "Thanks.", f"{passage}\nEnd."]
+    found = by_id(remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[i]["text"] for i in range(len(texts))] == [
+        texts[0], "Thanks.\nOther.", "", texts[3], "d\ne", texts[5], texts[6], "", "Thanks.", "End."]
+
+
 def test_near_duplicates_equal_all_pairs(docs, rows):
     def shingles(words):
         return collections.Counter(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4)))

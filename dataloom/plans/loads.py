@@ -11,6 +11,7 @@ from dataloom import schemas
 from dataloom.operators.shape import add_ingest_date
 from dataloom.plans import products
 from dataloom.plans.calendar import WORKING_DATE
+from dataloom.plans.jobs import card_analytics_day
 from dataloom.sources.convert import convert_format, read_converted
 from dataloom.sources.delimited import parse_landing_files, read_pipe_delimited
 from dataloom.sources.feeds import FEED_ENTITIES, FEEDS, LOOKUP_TABLES, CodeTables, read_table
@@ -168,10 +169,23 @@ def ensure_product_tables(warehouse: Warehouse) -> DataFrame:
     return out
 
 
-def run_ensure_product_tables(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Create the typed product tables before any product write (a second call changes nothing)."""
+def write_products(warehouse: Warehouse, root: str, date: str) -> None:
+    """Write one day's rows of all eight product and key tables; stored keys are kept."""
+    spark = warehouse.spark
+    customers, cards = read_table(spark, root, "raw_customers"), read_table(spark, root, "raw_cards")
+    warehouse.write(products.customer_data(customers, date), "customer_data", schemas.CUSTOMER_DATA)
+    products.build_tokenized_customers(warehouse, customers, date)
+    keys = warehouse.read("card_keys", schemas.CARD_KEYS).where(F.col("ingest_date") == F.lit(date).cast("date"))
+    if keys.isEmpty():
+        products.store_card_keys(warehouse, products.cc_customer_data(cards, date))
+    card_analytics_day(warehouse, spark, root, date)
+
+
+def run_ensure_product_tables(spark: SparkSession, root: str, date: str = WORKING_DATE, warehouse: Warehouse | None = None) -> DataFrame:
+    """Create the typed product tables, then write the products of ``date`` into them; rows of each table."""
     wh = warehouse or Warehouse.for_run(spark, "product_tables")
     ensure_product_tables(wh)
+    write_products(wh, root, date)
     return ensure_product_tables(wh)
 
 

@@ -285,3 +285,16 @@ def test_catalog_search_is_a_filter(spark):
                                                "'cc_customer_data')").collect()
     assert sorted(r.entity for r in found) == ["customer_data", "tokenized_customer_data"]
     assert {r.entity: r.quality_score for r in catalog.collect()}["auth_table"] == 80.0
+
+
+def test_product_tables_hold_the_products_of_a_day(spark):
+    wh = Warehouse.for_run(spark, "product-tables-test")
+    counts = {r.table_name: r.rows for r in loads.run_ensure_product_tables(spark, SMALL, warehouse=wh).collect()}
+    cards = products.run_cc_customer_data(spark, SMALL).count()
+    assert set(counts) == set(schemas.PRODUCT_TABLES) and all(counts.values())
+    assert counts["cc_customer_data"] == counts["card_keys"] == cards
+    assert counts["auth_table"] == products.run_auth_table(spark, SMALL).count()
+    assert counts["customer_keysets"] == counts["tokenized_customer_data"]
+    keys = spark_rows(wh.read("card_keys", schemas.CARD_KEYS))
+    assert {r.table_name: r.rows for r in loads.run_ensure_product_tables(spark, SMALL, warehouse=wh).collect()} == counts
+    assert spark_rows(wh.read("card_keys", schemas.CARD_KEYS)) == keys

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dataloom.llm.ranks import running_positions
-from dataloom.llm.tables import table
+from dataloom.llm.tables import stored, table
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPREAD = 64  # parts into which the rows of one source are dealt when they meet its target
@@ -75,7 +75,7 @@ def nearest_offsets(mixed: DataFrame, seed: int, tried: int = 16) -> DataFrame:
 
 def sample_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
                    seed: int = 17, id_column: str = "doc_id", text_column: str = "text",
-                   source_column: str = "source") -> DataFrame:
+                   source_column: str = "source", carried: Sequence[str] = ()) -> DataFrame:
     """How often the mix takes each document, so that every source comes near its target.
 
     Within a source all documents have the same expected number of copies,
@@ -86,14 +86,16 @@ def sample_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share:
     Returns ``doc_id, size, source_size, target, taken, copies``, where size
     counts words (null text: 0) and taken is size times copies. The seed fixes
     the result. A null source is a source of its own, repeated rows are sampled
-    one by one, an empty table gives no rows and other columns are ignored.
+    one by one, an empty table gives no rows and other columns are ignored,
+    except that ``carried`` ones are returned too and order rows that share an id.
     """
     sized = docs.select(F.col(id_column).alias("doc_id"),
                         F.col(source_column).isNull().alias("no_source"),
                         F.coalesce(F.col(source_column).cast("string"), F.lit("")).alias("source"),
-                        F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+                        F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+                        *carried)
     sized = sized.withColumn("mixed", F.xxhash64("doc_id", F.lit(seed)))
-    placed = running_positions(sized, ["size", "mixed", "doc_id"], ["no_source", "source"], label="mix")
+    placed = running_positions(sized, ["size", "mixed", "doc_id", *carried], ["no_source", "source"], label="mix")
     targets = source_targets(placed, weights, share, most)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     mixed = with_source_facts(placed, targets).withColumn("rate", rate)
@@ -101,14 +103,17 @@ def sample_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share:
     mixed = (with_source_facts(mixed, offsets)
              .withColumn("copies", copies_at(F.col("position"), F.col("rate"), F.col("start")).cast("int")))
     return mixed.select("doc_id", "size", "source_size", "target",
-                        (F.col("size") * F.col("copies")).cast("long").alias("taken"), "copies")
+                        (F.col("size") * F.col("copies")).cast("long").alias("taken"), "copies", *carried)
 
 
 def mix_documents(docs: DataFrame, **settings) -> DataFrame:
-    """The documents, each as many times as ``sample_sources`` takes it; rows that share an id must be equal."""
-    taken = sample_sources(docs.dropDuplicates(["doc_id"]), **settings).where("copies > 0").select("doc_id", "copies")
-    return (docs.join(taken.withColumnsRenamed({"doc_id": "__id", "copies": "__copies"}),
-                      F.col("doc_id").eqNullSafe(F.col("__id")))
+    """The documents, each row as many times as ``sample_sources`` takes it, also where ids are null or shared."""
+    # Stored, so that both sides of the join see the same row numbers.
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "mix-rows")
+    keyed = rows.withColumn("__text", F.xxhash64(settings.get("text_column", "text")))
+    taken = (sample_sources(keyed, **settings, carried=["__text", "__row"]).where("copies > 0")
+             .select("__row", F.col("copies").alias("__copies")))
+    return (rows.join(taken, "__row")
             .withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies"))).select(docs.columns))
 
 

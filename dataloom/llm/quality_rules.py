@@ -95,6 +95,21 @@ def _measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 ["doc_id", *MEASURES])
 
 
+def _measured(texts: pa.Array) -> pa.Array:
+    """The measurements of each text as one struct."""
+    parts = [pa.StructArray.from_arrays([pa.array(m.astype(np.int64)) for m in measure(block)], list(MEASURES))
+             for _, block in text_blocks(texts)]
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([(m, pa.int64()) for m in MEASURES]))
+
+
+def failures() -> Column:
+    """The ledger bits of a row with measurements."""
+    bits = F.lit(0).cast("long")
+    for bit, failed in enumerate(RULES.values()):
+        bits = bits + F.when(F.expr(failed), F.lit(1 << bit)).otherwise(F.lit(0))
+    return bits
+
+
 def rule_ledger(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: its measurements and ``failures``, with bit i set if it fails rule i of RULES.
 
@@ -104,10 +119,7 @@ def rule_ledger(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     ship_library(docs.sparkSession)
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, " + ", ".join(f"{m} long" for m in MEASURES)
-    failures = F.lit(0).cast("long")
-    for bit, failed in enumerate(RULES.values()):
-        failures = failures + F.when(F.expr(failed), F.lit(1 << bit)).otherwise(F.lit(0))
-    return texts.mapInArrow(_measure_batches, schema).withColumn("failures", failures)
+    return texts.mapInArrow(_measure_batches, schema).withColumn("failures", failures())
 
 
 def rule_mask(rules: Sequence[str]) -> int:
@@ -139,9 +151,13 @@ def ablations(ledger: DataFrame, policy: str) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, policy: str = "v1") -> DataFrame:
-    """The documents that pass a policy, with their columns; documents that share an id are judged together."""
-    rejected = rule_ledger(docs).where(~passes(policy)).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti")
+    """The documents that pass a policy, with their columns; every row is judged by its own text, whatever its id."""
+    ship_library(docs.sparkSession)
+    measured = F.arrow_udf(_measured, ", ".join(f"{m} long" for m in MEASURES))
+    # Only texts go to Python and only measurements come back; the rows wait in Spark.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
+                       measured(F.col("text").cast("string")).alias("measures"))
+    return rows.select("doc", "measures.*").withColumn("failures", failures()).where(passes(policy)).select("doc.*")
 
 
 def run_quality_rules(spark: SparkSession, root: str) -> DataFrame:

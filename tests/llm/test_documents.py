@@ -130,6 +130,21 @@ def test_mix_comes_near_its_targets(spark, rows):
     assert collections.Counter(r["doc_id"] for r in mix_documents(many).collect()) == +collections.Counter(copies)
 
 
+def test_rows_without_an_own_id_are_judged_and_drawn_one_by_one(spark):
+    # Texts made up for the test.
+    good = [" ".join(f"word{i}x{k}" for k in range(30)) for i in range(60)]
+    rows = [(None, t) for t in good] + [(None, "bad"), (None, None), (7, "bad"), (7, good[0]), (8, "go " * 99)]
+    docs = spark.createDataFrame([(i, t, "web", "", "") for i, t in rows], SCHEMA)
+    kept = keep_good_documents(docs)
+    assert kept.columns == docs.columns
+    assert collections.Counter((r["doc_id"], r["text"]) for r in kept.collect()) == collections.Counter(
+        [(None, t) for t in good] + [(7, good[0])])
+    mixed = collections.Counter(r["text"] for r in mix_documents(kept.where("doc_id is null"), share=0.5).collect())
+    assert sum(mixed.values()) == len(mixed) == 30
+    again = mix_documents(kept.where("doc_id is null").repartition(7), share=0.5).collect()
+    assert collections.Counter(r["text"] for r in again) == mixed
+
+
 def test_repeated_runs_of_lines_go_once(docs, rows):
     first, removed = {}, collections.defaultdict(set)
     for doc, text, *_ in rows:

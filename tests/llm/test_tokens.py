@@ -132,7 +132,7 @@ def test_toxic_texts_are_told_from_others(spark, comments):
     unseen = [r["doc_id"] for r in table.where(held_out(F.col("doc_id"))).collect()]
     assert 200 < len(unseen) < 400
     assert np.mean([scored[i]["predicted"] == comments[i][2] for i in unseen]) > 0.98
-    odd = ["you nit wit n i t w i t", "NITWIT", "a nit-wit", "blocxkhead", "blockkhead", "blockhed", "a " * 50000 + "nitwit", "x" * 100000, "", None, "kato miren", "日本語"]
+    odd = ["you nit wit n i t w i t", "NITWIT", "a nit-wit", "dunderxpate", "blockkhead", "blockhed", "a " * 50000 + "nitwit", "x" * 100000, "", None, "kato miren", "日本語"]
     rows = spark.createDataFrame([(t, "clash") for t in odd], "text string, score string").select("text", "score", F.lit(None).alias("doc_id"))
     found = [r["predicted"] for r in score_toxicity(rows.coalesce(1), model).collect()]
     assert found == [1] * 7 + [0] * 5

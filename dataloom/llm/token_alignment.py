@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from dataloom.llm.piece_coding import gather
 from dataloom.llm.tables import ship_library, stored, table
@@ -20,6 +21,8 @@ from dataloom.llm.token_counts import read_model
 from dataloom.llm.words import text_blocks
 
 BLOCK_BYTES = 1 << 20
+# How byte-level vocabularies cut a text before they merge bytes: contractions, words, numbers, signs and white space.
+BYTE_LEVEL_WORDS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 PAIR = 1 << 32  # a pair of ids as one number: first id * PAIR + second id
 
 
@@ -43,20 +46,20 @@ class TokenBytes:
 
 
 class ByteLevelTokens(TokenBytes):
-    """A byte-level BPE tokenizer; special tokens within texts are plain text."""
+    """A byte-level BPE tokenizer file whose ids follow the order of its merges; special tokens within texts are plain text."""
 
     def __init__(self, file: bytes):
-        self.tokenizer = Tokenizer.from_buffer(file)
-        self.tokenizer.encode_special_tokens = True
-        letters = byte_letters()
-        written = [b""] * self.tokenizer.get_vocab_size()
-        special = self.tokenizer.get_added_tokens_decoder()
-        for token, i in self.tokenizer.get_vocab().items():
-            written[i] = token.encode() if i in special else bytes(letters[c] for c in token)
+        content = json.loads(file)
+        letters, special = byte_letters(), {t["content"] for t in content["added_tokens"]}
+        ranks = {bytes(letters[c] for c in t): i for t, i in content["model"]["vocab"].items() if t not in special}
+        written = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            written[i] = token
         super().__init__(written)
+        self.encoding = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [self.encoding.encode_ordinary(t) for t in texts]
 
 
 class PieceTokens(TokenBytes):
@@ -75,8 +78,7 @@ class PieceTokens(TokenBytes):
 
 @lru_cache(maxsize=1)
 def shared_tokenizers(first: bytes, second: bytes) -> tuple[ByteLevelTokens, PieceTokens]:
-    """One pair of tokenizers per Python worker; Spark runs the tasks side by side, so each uses one thread."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    """One pair of tokenizers per Python worker."""
     return ByteLevelTokens(first), PieceTokens(second)
 
 
@@ -117,56 +119,49 @@ class GroupWriter:
     def __init__(self, most_ids: int):
         self.text = np.array([f"{i}{mark}" for i in range(most_ids) for mark in (",", "|", ";")], object)
 
-    def write(self, a: np.ndarray, b: np.ndarray, a_last: np.ndarray, b_last: np.ndarray) -> str:
-        """``a_last`` and ``b_last`` are the places of each group's last tokens."""
+    def hashes(self, a: np.ndarray, b: np.ndarray, a_last: np.ndarray, b_last: np.ndarray, groups: np.ndarray) -> Iterator[str]:
+        """A hash of each text's groups; ``a_last`` and ``b_last`` are the places of each group's last tokens."""
         n = np.diff(a_last, prepend=-1), np.diff(b_last, prepend=-1)
-        start = np.cumsum(n[0] + n[1]) - n[0] - n[1]
+        start = np.r_[0, np.cumsum(n[0] + n[1])]
         marked = np.empty(len(a) + len(b), np.int64)
-        for ids, last, sizes, first, mark in ((a, a_last, n[0], start, 1), (b, b_last, n[1], start + n[0], 2)):
+        for ids, last, sizes, first, mark in ((a, a_last, n[0], start[:-1], 1), (b, b_last, n[1], start[:-1] + n[0], 2)):
             kind = np.zeros(len(ids), np.int64)
             kind[last] = mark
             marked[gather(first, sizes)] = 3 * ids + kind
-        return "".join(self.text[marked])[:-1]
+        bounds = start[np.r_[0, np.cumsum(groups)]]
+        for begin, end in zip(bounds, bounds[1:]):
+            yield hashlib.sha256("".join(self.text[marked[begin:end]])[:-1].encode()).hexdigest() if end > begin else ""
 
 
 def aligned_tokens(texts: DataFrame, first: bytes, second: bytes) -> DataFrame:
     """Per row of ``doc_id, text``: ``n_a, n_b, n_groups, groups_sha256`` and ``links``, the id pairs that end together."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        one, two = shared_tokenizers(first, second)
-        writer = GroupWriter(max(len(one.length), len(two.length)))
+        tokenizers = shared_tokenizers(first, second)
+        writer = GroupWriter(max(len(t.length) for t in tokenizers))
         for batch in batches:
             for row, block in text_blocks(batch.column("text"), BLOCK_BYTES):
-                texts = [t or "" for t in batch.column("text").slice(row, len(block)).to_pylist()]
-                sides = []
-                for tokens, found in ((one, one.encode([" " + t if t else "" for t in texts])), (two, two.encode(texts))):
-                    bounds = np.r_[0, np.cumsum([len(ids) for ids in found])]
-                    ids = np.fromiter((i for some in found for i in some), np.int64, bounds[-1])
-                    sides.append((ids, bounds, tokens.write(ids), np.r_[0, np.cumsum(tokens.length[ids])]))
-                raw, counts, groups, links = block.data.tobytes(), [], [], []
-                for k, (begin, end) in enumerate(zip(block.offsets, block.offsets[1:])):
-                    parts = []
-                    for ids, bounds, data, ends in sides:
-                        a, b = bounds[k:k + 2]
-                        if data[ends[a]:ends[b]].tobytes() != b" " + raw[begin:end]:
-                            break
-                        parts.append((ids[a:b], ends[a + 1:b + 1] - ends[a]))
-                    if begin == end or len(parts) < 2:
-                        counts.append((0, 0, 0))
-                        groups.append("")
-                        links.append(np.zeros(0, np.int64))
-                        continue
-                    (a, a_ends), (b, b_ends) = parts
-                    a_last = shared_ends(a_ends, b_ends)
-                    b_last = np.searchsorted(b_ends, a_ends[a_last])
-                    counts.append((len(a), len(b), len(a_last)))
-                    groups.append(hashlib.sha256(writer.write(a, b, a_last, b_last).encode()).hexdigest())
-                    links.append(a[a_last] * PAIR + b[b_last])
-                n_a, n_b, n_groups = (pa.array(x, pa.int64()) for x in zip(*counts, strict=True))
-                bounds = np.r_[0, np.cumsum([len(x) for x in links])].astype(np.int32)
+                raw = block.data.tobytes()
+                wanted = [b" " + raw[a:b] if b > a else b"" for a, b in zip(block.offsets, block.offsets[1:])]
+                exact, sides = np.array([len(w) > 0 for w in wanted]), []
+                for tokens, space in zip(tokenizers, (0, 1), strict=True):
+                    found = tokens.encode([w[space:].decode() for w in wanted])
+                    sizes = np.array([len(ids) for ids in found])
+                    ids = np.fromiter(chain.from_iterable(found), np.int64, sizes.sum())
+                    written, ends = tokens.write(ids).tobytes(), np.r_[0, np.cumsum(tokens.length[ids])][np.r_[0, np.cumsum(sizes)]]
+                    exact &= [written[a:b] == w for a, b, w in zip(ends, ends[1:], wanted)]
+                    sides.append((tokens, ids, sizes))
+                # Both sides write the same bytes for the texts kept here, so that these align like one long text.
+                (a, a_ends, n_a), (b, b_ends, n_b) = ((kept := ids[np.repeat(exact, sizes)], np.cumsum(tokens.length[kept]),
+                                                       np.where(exact, sizes, 0)) for tokens, ids, sizes in sides)
+                a_last = shared_ends(a_ends, b_ends)
+                b_last = np.searchsorted(b_ends, a_ends[a_last])
+                bounds = np.searchsorted(a_last, np.r_[0, np.cumsum(n_a)]).astype(np.int32)
+                groups = np.diff(bounds)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(row, len(block)), n_a, n_b, n_groups, pa.array(groups, pa.string()),
-                     pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(links)))],
+                    [batch.column("doc_id").slice(row, len(block)), pa.array(n_a), pa.array(n_b), pa.array(groups, pa.int64()),
+                     pa.array(writer.hashes(a, b, a_last, b_last, groups), pa.string()),
+                     pa.ListArray.from_arrays(pa.array(bounds), pa.array(a[a_last] * PAIR + b[b_last]))],
                     ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()

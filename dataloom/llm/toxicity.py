@@ -90,7 +90,7 @@ class Landmarks:
 
     def __init__(self, words: list[str]):
         raw = [w.encode() for w in words]
-        found = letter_pieces(TextBlock(np.frombuffer(b"".join(raw), np.uint8), np.r_[0, np.cumsum([len(w) for w in raw])]))
+        found = letter_pieces(TextBlock(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)])))
         self.size = len(words)
         found = found.of(np.unique(found.text, return_index=True)[1])
         norm = np.sqrt(np.bincount(found.piece, found.weight ** 2, minlength=len(found.text)))

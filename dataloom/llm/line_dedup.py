@@ -21,31 +21,35 @@ def line_windows(keyed: DataFrame, run: int, words: int) -> DataFrame:
     blank = F.xxhash64(F.lit(""))
     size = F.size("hashes")
 
-    def wordy(first: int, length: int) -> Column:
-        return sum(F.get("words", F.col("start") + k) for k in range(first, first + length)) >= words
-
-    windows = []
-    for length in range(1, run + 1):
-        hashes = F.slice("hashes", F.col("start") + 1, length)
-        counts = F.lit(True) if length == run else wordy(0, length)
-        if length > 1:
-            counts = counts & ~(wordy(0, length - 1) & wordy(1, length - 1))
-        found = F.when((F.col("start") + length <= size) & counts,
-                       F.struct(hashes.alias("hashes"), F.xxhash64(hashes).alias("lines")))
-        if length < run:
-            # A short text only equals other whole texts, not the same lines within a longer one.
-            whole = (F.col("start") == 0) & (size == length) & ~wordy(0, length)
-            found = found.when(whole, F.struct(hashes.alias("hashes"), F.xxhash64(hashes, F.lit("whole")).alias("lines")))
-        windows.append(found)
+    def wordy(start: Column, first: int, length: int) -> Column:
+        return sum(F.get("words", start + k) for k in range(first, first + length)) >= words
+
+    def windows_at(start: Column) -> Column:
+        """The windows that begin at one line; each holds a few hashes, however long the text is."""
+        windows = []
+        for length in range(1, run + 1):
+            hashes = F.array(*[F.get("hashes", start + k) for k in range(length)])
+            counts = F.lit(True) if length == run else wordy(start, 0, length)
+            if length > 1:
+                counts = counts & ~(wordy(start, 0, length - 1) & wordy(start, 1, length - 1))
+            found = F.when((start + length <= size) & counts,
+                           F.struct(start.alias("start"), hashes.alias("hashes"), F.xxhash64(hashes).alias("lines")))
+            if length < run:
+                # A short text only equals other whole texts, not the same lines within a longer one.
+                whole = (start == 0) & (size == length) & ~wordy(start, 0, length)
+                found = found.when(whole, F.struct(start.alias("start"), hashes.alias("hashes"),
+                                                   F.xxhash64(hashes, F.lit("whole")).alias("lines")))
+            windows.append(found)
+        return F.array_compact(F.array(*windows))
+
     fingerprint = F.array_min(F.filter("window.hashes", lambda line: line != blank))
     return (keyed.where("text is not null")
             .select("doc_id", "row_key", F.transform(lines, lambda line: F.xxhash64(line)).alias("hashes"),
                     F.transform(lines, lambda line: F.regexp_count(line, F.lit(WORD))).alias("words"))
-            .select("*", F.explode(F.sequence(F.lit(0), size - 1)).alias("start"))
-            .select("doc_id", "row_key", "start", F.explode(F.array_compact(F.array(*windows))).alias("window"))
-            .select("doc_id", "row_key", "start", F.size("window.hashes").alias("length"),
+            .select("doc_id", "row_key", F.explode(F.flatten(F.transform(F.sequence(F.lit(0), size - 1), windows_at))).alias("window"))
+            .select("doc_id", "row_key", "window.start", F.size("window.hashes").alias("length"),
                     fingerprint.alias("fingerprint"),
-                    (F.col("start") + F.array_position("window.hashes", fingerprint) - 1).alias("at"), "window.lines")
+                    (F.col("window.start") + F.array_position("window.hashes", fingerprint) - 1).alias("at"), "window.lines")
             .where("fingerprint is not null"))
 
 
@@ -58,8 +62,9 @@ def repeated_lines(keyed: DataFrame, run: int, words: int) -> DataFrame:
     # Extend each match both ways: all windows around a repeated fingerprint whose lines agree.
     matched = windows.join(found, "fingerprint", "left_semi")
     place = F.struct("doc_id", "row_key", "start")
-    firsts = (matched.groupBy("lines").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
-              .where("n > 1").select("lines", "first"))
+    # Once written, both sides of the join are plain shuffles, so that Spark can split the windows of a frequent run.
+    firsts = stored(matched.groupBy("lines").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+                    .where("n > 1").select("lines", "first"), "first-runs")
     later = matched.join(firsts, "lines").where(place != F.col("first"))
     # A run that overlaps its own first occurrence leaves that one whole.
     same = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("row_key") == F.col("first.row_key"))
@@ -83,7 +88,7 @@ def remove_repeated_lines(docs: DataFrame, run: int = 3, id_column: str = "doc_i
     first occurrence stays whole, and so does every row: a document whose lines
     are all repeated keeps an empty text.
 
-    Returns the columns of ``docs`` plus ``lines_before`` and ``lines_removed``.
+    Returns the columns of ``docs`` plus ``lines_before`` and ``lines_removed``, which replace columns of these names.
     A null text stays null, rows equal in id and text keep the same lines, a
     null id comes first, and an empty table gives no rows.
     """
@@ -100,7 +105,8 @@ def remove_repeated_lines(docs: DataFrame, run: int = 3, id_column: str = "doc_i
                                  lambda k: F.slice("lines", start(k) + 1, end(k) - start(k))))
     out = keyed.join(removed, "row_key", "left").withColumn("lines", lines)
     text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    columns = [text.alias(c) if c == text_column else F.col(f"doc.`{c}`").alias(c) for c in docs.columns]
+    columns = [text.alias(c) if c == text_column else F.col(f"doc.`{c}`").alias(c) for c in docs.columns
+               if c not in ("lines_before", "lines_removed")]
     return out.select(*columns, F.coalesce(F.size("lines"), F.lit(0)).alias("lines_before"),
                       F.coalesce(F.size("removed"), F.lit(0)).alias("lines_removed"))
 

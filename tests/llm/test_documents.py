@@ -221,3 +221,12 @@ def test_empty_tables_and_repeated_rows(none, docs, rows):
     twice = docs.union(docs.limit(7)).union(docs.selectExpr("cast(null as long)", "text", "source", "size", "shard").limit(3))
     for job in [rule_ledger, assign_shards, sample_sources, remove_repeated_lines, near_duplicates, remove_passages]:
         assert job(twice).count() == len(rows) + 10
+
+
+def test_text_of_many_lines(spark):
+    # A made-up text of short lines whose second half repeats a run of the first.
+    lines = [f"{i:x}" for i in range(200_000)] + ["7", "8", "9", "end"]
+    docs = spark.createDataFrame([(1, "\n".join(lines), 5)], "doc_id long, text string, lines_before int")
+    found = remove_repeated_lines(docs).collect()
+    assert [(r["lines_before"], r["lines_removed"]) for r in found] == [(200_004, 3)]
+    assert found[0]["text"] == "\n".join(lines[:200_000] + ["end"]) and len(found[0]) == 4

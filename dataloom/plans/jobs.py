@@ -16,7 +16,7 @@ from dataloom import schemas
 from dataloom.operators.quality import run_suite
 from dataloom.plans import products, suites
 from dataloom.plans.calendar import AS_OF, WORKING_DATE, business_days, next_day
-from dataloom.sources.feeds import CodeTables, read_table
+from dataloom.sources.feeds import CodeTables, Feeds, read_table
 from dataloom.sources.tables import Warehouse
 
 
@@ -131,19 +131,14 @@ def run_auth_products_daily(spark: SparkSession, root: str, warehouse: Warehouse
 
 # ---------------------------------------------------------------- card analytics
 
-def card_analytics_day(warehouse: Warehouse, spark: SparkSession, root: str, date: str) -> None:
+def card_analytics_day(warehouse: Warehouse, feeds: Feeds, mcc: DataFrame, codes: CodeTables, date: str) -> None:
     """Write the day's cards, merchants and authorizations, then the nested transaction product.
 
     The transaction joins see every card and merchant partition written so far.
     """
-    codes = CodeTables.read(spark, root)
-    warehouse.write(products.cc_customer_data(read_table(spark, root, "raw_cards"), date),
-                    "cc_customer_data", schemas.CC_CUSTOMER_DATA)
-    warehouse.write(products.core_merchants(read_table(spark, root, "raw_merchants"),
-                                            read_table(spark, root, "mcc_codes"), date),
-                    "core_merchants", schemas.CORE_MERCHANTS)
-    warehouse.write(products.auth_table(read_table(spark, root, "raw_auths"), codes, date),
-                    "auth_table", schemas.AUTH_TABLE)
+    warehouse.write(products.cc_customer_data(feeds.cards, date), "cc_customer_data", schemas.CC_CUSTOMER_DATA)
+    warehouse.write(products.core_merchants(feeds.merchants, mcc, date), "core_merchants", schemas.CORE_MERCHANTS)
+    warehouse.write(products.auth_table(feeds.auths, codes, date), "auth_table", schemas.AUTH_TABLE)
     day = F.col("ingest_date") == F.lit(date).cast("date")
     auths = warehouse.read("auth_table", schemas.AUTH_TABLE).where(day)
     cards = warehouse.read("cc_customer_data", schemas.CC_CUSTOMER_DATA)
@@ -155,6 +150,7 @@ def card_analytics_day(warehouse: Warehouse, spark: SparkSession, root: str, dat
 def run_card_analytics_daily(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The card analytics job for every business day and a rerun; rows per transaction partition."""
     wh = warehouse or Warehouse.for_run(spark, "card_analytics_daily")
+    feeds, mcc, codes = Feeds.read(spark, root), read_table(spark, root, "mcc_codes"), CodeTables.read(spark, root)
     for date in schedule():
-        card_analytics_day(wh, spark, root, date)
+        card_analytics_day(wh, feeds, mcc, codes, date)
     return wh.partition_counts("credit_card_transaction_data", schemas.CREDIT_CARD_TRANSACTION_DATA)

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dataloom import schemas
+from dataloom.functions.dates import parse_iso_date
 from dataloom.operators.shape import add_ingest_date
 from dataloom.plans import products
 from dataloom.plans.calendar import WORKING_DATE
 from dataloom.plans.jobs import card_analytics_day
 from dataloom.sources.convert import convert_format, read_converted
 from dataloom.sources.delimited import parse_landing_files, read_pipe_delimited
-from dataloom.sources.feeds import FEED_ENTITIES, FEEDS, LOOKUP_TABLES, CodeTables, read_table
+from dataloom.sources.feeds import FEED_ENTITIES, FEEDS, LOOKUP_TABLES, CodeTables, Feeds, read_table
 from dataloom.sources.incremental import copy_new_partitions, mark_loaded, new_units
 from dataloom.sources.inventory import landing_inventory
 from dataloom.sources.load_sql import ADD_INGEST_DATE_SQL, apply_sql
@@ -82,12 +83,17 @@ def run_discover_landing_entities(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- refined feeds
 
-def refine_feeds(warehouse: Warehouse, spark: SparkSession, root: str) -> dict[str, list[str]]:
-    """Copy each raw feed's new ``dt`` partitions into its refined table; returns what was copied."""
+def refine_feeds(warehouse: Warehouse, spark: SparkSession, root: str, upto: str | None = None) -> dict[str, list[str]]:
+    """Copy each raw feed's new ``dt`` partitions into its refined table; returns what was copied.
+
+    With ``upto``, only partitions whose ``dt`` is a date not later than that are copied.
+    """
     copied = {}
     for feed in FEEDS:
-        entity = FEED_ENTITIES[feed]
-        copied[entity] = copy_new_partitions(read_table(spark, root, feed), warehouse, entity, refined_ddl(feed))
+        entity, source = FEED_ENTITIES[feed], read_table(spark, root, feed)
+        if upto is not None:
+            source = source.where(parse_iso_date("dt") <= F.lit(upto).cast("date"))
+        copied[entity] = copy_new_partitions(source, warehouse, entity, refined_ddl(feed))
     return copied
 
 
@@ -172,13 +178,13 @@ def ensure_product_tables(warehouse: Warehouse) -> DataFrame:
 def write_products(warehouse: Warehouse, root: str, date: str) -> None:
     """Write one day's rows of all eight product and key tables; stored keys are kept."""
     spark = warehouse.spark
-    customers, cards = read_table(spark, root, "raw_customers"), read_table(spark, root, "raw_cards")
-    warehouse.write(products.customer_data(customers, date), "customer_data", schemas.CUSTOMER_DATA)
-    products.build_tokenized_customers(warehouse, customers, date)
+    feeds = Feeds.read(spark, root)
+    warehouse.write(products.customer_data(feeds.customers, date), "customer_data", schemas.CUSTOMER_DATA)
+    products.build_tokenized_customers(warehouse, feeds.customers, date)
     keys = warehouse.read("card_keys", schemas.CARD_KEYS).where(F.col("ingest_date") == F.lit(date).cast("date"))
     if keys.isEmpty():
-        products.store_card_keys(warehouse, products.cc_customer_data(cards, date))
-    card_analytics_day(warehouse, spark, root, date)
+        products.store_card_keys(warehouse, products.cc_customer_data(feeds.cards, date))
+    card_analytics_day(warehouse, feeds, read_table(spark, root, "mcc_codes"), CodeTables.read(spark, root), date)
 
 
 def run_ensure_product_tables(spark: SparkSession, root: str, date: str = WORKING_DATE, warehouse: Warehouse | None = None) -> DataFrame:

@@ -68,7 +68,8 @@ def convert_format(df: DataFrame, dest: str, fmt: str = "PARQUET", codec: str =
     rows = df
     if if_exists == "SKIP" and existing:
         rows = df.where(~F.col(key).isin(existing) | F.col(key).isNull())
-    writer = rows.write.format(source).option("compression", compression).partitionBy(*partition_by)
+    # Gathered by partition, a date has a few files of good size; Spark splits large dates over several tasks.
+    writer = rows.hint("rebalance", *partition_by).write.format(source).option("compression", compression).partitionBy(*partition_by)
     if if_exists == "OVERWRITE":
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:

@@ -24,6 +24,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+@dataclass(frozen=True)
+class Feeds:
+    """The four feeds: as the bank delivers them, or refined."""
+    customers: DataFrame
+    cards: DataFrame
+    merchants: DataFrame
+    auths: DataFrame
+
+    @classmethod
+    def read(cls, spark: SparkSession, root: str) -> Feeds:
+        return cls(*(read_table(spark, root, n) for n in FEEDS))
+
+
 @dataclass(frozen=True)
 class CodeTables:
     """The four authorization code lookups."""

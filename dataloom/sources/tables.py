@@ -4,6 +4,7 @@ append, read back with the declared types, and expire old partitions.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from dataloom.schemas import struct_of
 from dataloom.session import new_run_dir
 
 WRITE_MODES = ("replace", "append")
+RETENTION = "retention"
+RETENTION_DDL = "table_name string, date_column string, cutoff date"
 
 
 class Warehouse:
@@ -22,6 +25,8 @@ class Warehouse:
     Writes coerce rows to the table's declared types. ``mode="replace"``
     (the default) swaps only the partitions present in the written rows, so
     rerunning a day does not duplicate it; ``mode="append"`` adds rows.
+    Rows are gathered by partition before they are written, so that a day has a
+    few files of good size; Spark splits large days over several tasks.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -29,6 +34,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._created: set[str] = set()
         self._known: set[str] = set()
+        self._cutoffs: dict[str, tuple[str, object]] | None = None
 
     @classmethod
     def for_run(cls, spark: SparkSession, label: str) -> Warehouse:
@@ -59,7 +65,7 @@ class Warehouse:
             return self.path(name)
         empty = self.spark.createDataFrame([], struct_of(self.spark, ddl))
         # A partition without rows holds the column types, so that any reader finds them.
-        first = "/".join(f"{c}={'1970-01-01' if c.endswith('date') else 'none'}" for c in partition_by)
+        first = "/".join(f"{c}={'1970-01-01' if c.endswith('date') else '0'}" for c in partition_by)
         empty.drop(*partition_by).coalesce(1).write.mode("ignore").parquet(f"{self.path(name)}/{first}")
         self._created.add(name)
         self._known.add(name)
@@ -72,7 +78,7 @@ class Warehouse:
             raise ValueError(f"mode must be one of {WRITE_MODES}")
         self.ensure(name, ddl, partition_by)
         rows = conform(df, struct_of(self.spark, ddl))
-        writer = rows.write.partitionBy(*partition_by)
+        writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
         if mode == "replace":
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         else:
@@ -81,30 +87,59 @@ class Warehouse:
         self._known.add(name)
 
     def read(self, name: str, ddl: str) -> DataFrame:
-        """The table with its declared types (empty if it was never written)."""
+        """The table with its declared types (empty if it was never written), without expired partitions."""
         schema = struct_of(self.spark, ddl)
         if not self.exists(name):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        rows = self.spark.read.schema(schema).parquet(self.path(name))
+        if name == RETENTION or name not in self.cutoffs():
+            return rows
+        column, cutoff = self.cutoffs()[name]
+        return rows.where(F.col(column) > F.lit(cutoff))
+
+    def cutoffs(self) -> dict[str, tuple[str, object]]:
+        """The date column and the last expired date of every table with an expiry, as stored in the warehouse."""
+        if self._cutoffs is None:
+            stored = self.read(RETENTION, RETENTION_DDL).groupBy("table_name", "date_column").agg(F.max("cutoff").alias("cutoff"))
+            self._cutoffs = {r["table_name"]: (r["date_column"], r["cutoff"]) for r in stored.collect()}
+        return self._cutoffs
 
     def partition_counts(self, name: str, ddl: str, column: str = "ingest_date") -> DataFrame:
         """Rows per partition value of a table."""
         return self.read(name, ddl).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
 
     def expire(self, name: str, ddl: str, days: int, as_of: str, column: str = "ingest_date") -> list:
-        """Drop the partitions whose date is not later than ``as_of - days``; returns their values.
+        """Drop the partitions whose date is missing or not later than ``as_of - days``; returns their values.
 
-        Only tables this warehouse created in the current run are touched;
-        partition folders are removed through the Hadoop file system API.
+        The warehouse stores the cutoff, so that expired partitions are gone for
+        every later reader and never return, not even when their rows are
+        written again. Folders are only deleted in tables that this object
+        created; those of an older table stay on disk, where no read touches
+        them, until their owner removes them (see ``expired_folders``).
         """
-        if name not in self._created:
-            raise ValueError(f"{name} was not created by this run; refusing to drop its partitions")
         cutoff = F.date_sub(F.lit(as_of).cast("date"), days)
         values = (self.read(name, ddl).select(column).distinct()
                   .where(F.col(column).isNull() | (F.col(column) <= cutoff)).collect())
         expired = [r[0] for r in values]
-        for value in expired:
-            folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value.isoformat()
-            path, fs = self._fs_path(f"{self.path(name)}/{column}={folder}")
-            fs.delete(path, True)
+        last = datetime.date.fromisoformat(as_of) - datetime.timedelta(days=days)
+        if name not in self.cutoffs() or self.cutoffs()[name][1] < last:
+            entry = self.spark.createDataFrame([(name, column, last)], RETENTION_DDL)
+            self.write(entry, RETENTION, RETENTION_DDL, mode="append", partition_by=("table_name",))
+            self._cutoffs = None
+        if name in self._created:
+            for value in expired:
+                path, fs = self._fs_path(self._folder(name, column, value))
+                fs.delete(path, True)
         return expired
+
+    def _folder(self, name: str, column: str, value: object) -> str:
+        return f"{self.path(name)}/{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value.isoformat()}"
+
+    def expired_folders(self, name: str, ddl: str) -> list[str]:
+        """Folders of expired partitions that are still on disk, for the table's owner to remove."""
+        if name not in self.cutoffs() or not self.exists(name):
+            return []
+        column, cutoff = self.cutoffs()[name]
+        rows = self.spark.read.schema(struct_of(self.spark, ddl)).parquet(self.path(name))
+        values = rows.where(F.col(column).isNull() | (F.col(column) <= F.lit(cutoff))).select(column).distinct().collect()
+        return sorted(self._folder(name, column, r[0]) for r in values)

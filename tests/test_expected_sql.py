@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from dataloom.plans import activity, checks, configured, governance, jobs, loads, products, suites
+from dataloom.plans import activity, checks, configured, governance, jobs, loads, products, suites, warehouse
 from dataloom.plans.expected import expected_sql, queries_with_expected_sql
 
 from .conftest import ODD, SMALL, assert_same_rows, duck, duck_rows, spark_rows
@@ -57,6 +57,7 @@ QUERIES = {
     "card_analytics_daily": jobs.run_card_analytics_daily,
     "customer_products_daily": jobs.run_customer_products_daily,
     "customer_keysets_rerun": jobs.run_customer_keysets_rerun,
+    "warehouse_daily_run": warehouse.run_warehouse_daily,
 }
 
 

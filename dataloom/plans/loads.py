@@ -4,6 +4,8 @@ partition-replacing product writes and retention."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from dataloom.sources.delimited import parse_landing_files, read_pipe_delimited
 from dataloom.sources.feeds import FEED_ENTITIES, FEEDS, LOOKUP_TABLES, CodeTables, Feeds, read_table
 from dataloom.sources.incremental import copy_new_partitions, mark_loaded, new_units
 from dataloom.sources.inventory import landing_inventory
+from dataloom.sources.landing import landing_files, read_landing_files
 from dataloom.sources.load_sql import ADD_INGEST_DATE_SQL, apply_sql
 from dataloom.sources.lookups import append_evolving, read_evolving
 from dataloom.sources.tables import Warehouse
@@ -116,6 +119,45 @@ def run_refine_feeds(spark: SparkSession, root: str, warehouse: Warehouse | None
     return refined_counts(wh)
 
 
+# ---------------------------------------------------------------- landing zone
+
+def load_landing_zone(warehouse: Warehouse, landing: str) -> dict[str, list[str]]:
+    """Load the landing files of all four feeds, ``<landing>/<entity>/dt=<dt>/``, into their refined tables.
+
+    Only ``dt`` partitions that are not loaded yet are read. One counts as loaded
+    after its write, so a load that failed is done again. Returns what was loaded.
+    """
+    spark, loaded = warehouse.spark, {}
+    for feed in FEEDS:
+        entity = FEED_ENTITIES[feed]
+        folder = f"{landing}/{entity}"
+        files = landing_files(spark, folder)
+        units = new_units(files, warehouse, entity)
+        loaded[entity] = units
+        if units:
+            paths = [r["path"] for r in files.where(F.col("dt").isin(units)).orderBy("path").collect()]
+            rows = read_landing_files(spark, folder, paths, schemas.struct_of(spark, FEED_DDL[feed]))
+            warehouse.write(add_ingest_date(rows), entity, refined_ddl(feed), partition_by=("ingest_date", "dt"))
+            mark_loaded(warehouse, entity, units)
+    return loaded
+
+
+def load_report(warehouse: Warehouse) -> DataFrame:
+    """Per refined table, ingest date and feed column: rows, values, and the range of text and whole numbers."""
+    parts = []
+    for feed in FEEDS:
+        fields = schemas.struct_of(warehouse.spark, FEED_DDL[feed]).fields
+        ranged = {f.name for f in fields if f.dataType.simpleString() in ("string", "bigint")}
+        edge = lambda of, name: (of(name) if name in ranged else F.lit(None)).cast("string")
+        columns = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.count(f.name).alias("non_null_rows"),
+                                     edge(F.min, f.name).alias("min_value"), edge(F.max, f.name).alias("max_value")) for f in fields])
+        days = (warehouse.read(FEED_ENTITIES[feed], refined_ddl(feed)).groupBy("ingest_date")
+                .agg(F.count(F.lit(1)).alias("rows"), columns.alias("columns")))
+        parts.append(days.select(F.lit(FEED_ENTITIES[feed]).alias("entity"), "ingest_date", "rows", F.inline("columns")))
+    return reduce(DataFrame.unionByName, parts).select("entity", "ingest_date", "column_name", "rows", "non_null_rows",
+                                                       "min_value", "max_value")
+
+
 # ---------------------------------------------------------------- lookups
 
 def load_lookups(spark: SparkSession, root: str, dest: str) -> None:

@@ -241,9 +241,14 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle: int = 5,
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each class of near-duplicates, the one with the smallest id."""
-    copies = near_duplicates(docs).where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti")
+    """One row of each class of near-duplicates: the one with the smallest id, also where rows share an id or have none."""
+    every = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    numbered = stored(every.withColumn("row", F.monotonically_increasing_id()), "numbered")
+    classes = near_duplicates(numbered, id_column="row", text_column="doc.text").withColumnRenamed("doc_id", "row")
+    order = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), "doc.doc_id", "row")
+    firsts = (numbered.select("row", order.alias("order")).join(classes, "row").groupBy("class_id")
+              .agg(F.min("order").alias("first")).select("first.row"))
+    return numbered.join(firsts, "row", "left_semi").select("doc.*")
 
 
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

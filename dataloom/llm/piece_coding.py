@@ -16,6 +16,7 @@ from dataloom.llm.token_counts import BLOCK_BYTES, pre_tokens, read_model
 from dataloom.llm.words import TextBlock, text_blocks
 
 REMEMBERED = 1_000_000  # pre-tokens whose ids a worker keeps between blocks of texts
+REMEMBERED_PAIRS = 500_000  # neighbouring pieces whose fit a worker remembers
 START = -1  # stands before a text; a character without a piece is stored as -2 - its code point
 
 
@@ -49,6 +50,8 @@ class PieceEncoder:
         own = [i for i in (left, right) if i >= 0]
         # A line end in front keeps the model from adding a space there; it takes two ids.
         text = "\n" + "".join(self.text[i] for i in own)
+        if len(self.beside) >= REMEMBERED_PAIRS:
+            self.beside.clear()
         fits = self.beside[left, right] = self.processor.encode(text)[2:] == own
         return fits
 

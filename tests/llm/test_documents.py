@@ -230,3 +230,10 @@ def test_text_of_many_lines(spark):
     found = remove_repeated_lines(docs).collect()
     assert [(r["lines_before"], r["lines_removed"]) for r in found] == [(200_004, 3)]
     assert found[0]["text"] == "\n".join(lines[:200_000] + ["end"]) and len(found[0]) == 4
+
+
+def test_one_row_of_each_class_stays_without_unique_ids(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(None, text), (None, text), (7, text), (7, text + " more"), (3, text), (7, "other words here"), (None, None), (None, "")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r["doc_id"]), (r["text"] or "")[:5]) for r in kept) == [("3", "w0 w1"), ("7", "other"), ("None", "")]

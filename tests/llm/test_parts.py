@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from dataloom.llm.components import components
 from dataloom.llm.near_dedup import bag_signatures, mixed
-from dataloom.llm.page_text import common_lines, page_texts
+from dataloom.llm.page_text import PageBlocks, common_lines, page_texts
 from dataloom.llm.vector_search import nearest_vectors
 
 
@@ -28,6 +28,15 @@ def test_marked_articles_and_page_differences(spark):
     assert page_texts(pages.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='has-sidebar'><article><p>one<p>two</article><div class=comments><article>hi</article></div>",
+    "<html class='no-js modal'><body class=modal><div class='share content'><article class='share-post'><p>one<p>two</article></div>",
+    "<body><div id=menu>go</div><main><p class='related-text'>one</p><div class='ad big'>buy</div><p>two</main>"])
+def test_names_of_the_articles_own_elements_hide_nothing(page):
+    # Pages made up for the test.
+    assert [text for text, main in PageBlocks(page).blocks if main] == ["one", "two"]
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     draw = np.random.default_rng(3)
     for _ in range(60):

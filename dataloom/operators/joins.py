@@ -46,6 +46,16 @@ def decode_codes(df: DataFrame, lookups: Sequence[CodeLookup]) -> DataFrame:
     return out.withColumnsRenamed(renames)
 
 
+def _as_one(cols: Sequence[str | Column]) -> Column:
+    """Join columns as one value.
+
+    An aggregated side is already partitioned by its plain columns, so a join on
+    those reads it without a shuffle, and Spark then cannot split a hot key. On
+    this value both sides are shuffled, the aggregated one after it has shrunk.
+    """
+    return F.struct(*cols)
+
+
 def duplicate_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Key groups (non-null in every key column) that occur more than once, with their row count."""
     keyed = df.where(_all_not_null(cols))
@@ -65,8 +75,10 @@ def duplicate_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     The repeated keys are found with a map-side-combined count, then the rows
     are selected with a semi join, so a hot key is never gathered in one group.
     """
-    repeated = duplicate_keys(df, cols).select(*cols)
-    return df.join(repeated, list(cols), "left_semi")
+    renamed = [f"__repeated{i}" for i in range(len(cols))]
+    repeated = duplicate_keys(df, cols).select(*[F.col(c).alias(r) for c, r in zip(cols, renamed, strict=True)])
+    named = [F.col(c).alias(r) for c, r in zip(cols, renamed, strict=True)]
+    return df.join(repeated, _as_one(named) == _as_one(renamed), "left_semi")
 
 
 def orphan_rows(df: DataFrame, col: str, reference: DataFrame, ref_col: str) -> DataFrame:
@@ -88,7 +100,10 @@ def mark_membership(df: DataFrame, col: str, reference: DataFrame, ref_col: str,
     keys = (reference.where(F.col(ref_col).isNotNull())
             .select(F.col(ref_col).alias("__member_key")).distinct()
             .withColumn("__member", F.lit(True)))
-    joined = df.join(keys, F.col(col) == F.col("__member_key"), "left")
+    same = F.col(col) == F.col("__member_key")
+    if df.select(F.col(col)).schema[0].dataType == keys.schema[0].dataType:  # other types are cast, which also shuffles
+        same = _as_one([F.col(col).alias("__member_key")]) == _as_one(["__member_key"])
+    joined = df.join(keys, same, "left")
     return (joined.withColumn(flag, F.when(F.col(col).isNull(), F.lit(None).cast("boolean"))
                               .otherwise(F.coalesce(F.col("__member"), F.lit(False))))
             .drop("__member_key", "__member"))

@@ -1,10 +1,12 @@
 """Point-in-polygon join without a nested loop.
 
 Spark has no spatial join, and a join on a containment predicate alone
-becomes a cartesian product. Here every polygon is expanded to the grid cells
-its bounding box covers and every point to its one cell; points and polygons
-meet through an equi-join on the cell, and only those candidate pairs run the
-exact planar even-odd test.
+becomes a cartesian product. Here every polygon is put on the grid level of its
+own size, where its bounding box touches at most four cells, and every point
+takes part with its one cell of each level in use. Points and polygons meet
+through an equi-join on level and cell, and only those candidate pairs run the
+exact planar even-odd test. A country among town districts costs no more cells
+than a district.
 """
 
 from __future__ import annotations
@@ -14,52 +16,43 @@ from pyspark.sql import functions as F
 
 from dataloom.functions.geo import polygon_strictly_contains
 
-
-def _outer_ring_bounds(rings: str) -> dict[str, F.Column]:
-    outer = F.element_at(F.col(rings), 1)
-    return {
-        "__minx": F.array_min(F.transform(outer, lambda p: p["lon"])),
-        "__maxx": F.array_max(F.transform(outer, lambda p: p["lon"])),
-        "__miny": F.array_min(F.transform(outer, lambda p: p["lat"])),
-        "__maxy": F.array_max(F.transform(outer, lambda p: p["lat"])),
-    }
-
-
-def grid_cell_size(polygons: DataFrame, rings: str = "zip_code_geom") -> float:
-    """A cell size near the polygons' mean bounding-box extent, so each covers a few cells."""
-    b = polygons.select(*[v.alias(k) for k, v in _outer_ring_bounds(rings).items()])
-    row = b.agg(F.avg(F.greatest(F.col("__maxx") - F.col("__minx"), F.col("__maxy") - F.col("__miny")))
-                .alias("extent")).collect()[0]
-    extent = row["extent"] or 1.0
-    return max(float(extent), 1e-6)
+# Polygons smaller than 2**-20 (0.1 m, in degrees) share one level.
+FINEST_LEVEL = -20
 
 
-def _cell_key(cx: F.Column, cy: F.Column) -> F.Column:
-    return F.concat_ws(":", cx.cast("string"), cy.cast("string"))
+def polygon_cells(polygons: DataFrame, rings: str = "zip_code_geom") -> DataFrame:
+    """One row per polygon and grid cell that its outer ring's bounding box touches: ``__level, __cx, __cy``.
 
-
-def polygon_cells(polygons: DataFrame, cell: float, rings: str = "zip_code_geom") -> DataFrame:
-    """One row per (polygon, grid cell its outer ring's bounding box covers)."""
-    bounded = polygons.withColumns(_outer_ring_bounds(rings))
-    xs = F.sequence(F.floor(F.col("__minx") / cell), F.floor(F.col("__maxx") / cell))
-    ys = F.sequence(F.floor(F.col("__miny") / cell), F.floor(F.col("__maxy") / cell))
-    cells = bounded.where(F.col("__minx").isNotNull() & F.col("__miny").isNotNull()) \
-        .withColumn("__cx", F.explode(xs)).withColumn("__cy", F.explode(ys))
-    return cells.withColumn("__cell", _cell_key(F.col("__cx"), F.col("__cy"))) \
-        .drop("__minx", "__maxx", "__miny", "__maxy", "__cx", "__cy")
+    Cells of level k are 2**k wide, the first width that is not less than the
+    polygon's. A polygon without points has no cells.
+    """
+    outer = F.element_at(F.col(rings), 1)
+    side = lambda pick, axis: pick(F.transform(outer, lambda p: p[axis]))
+    bounds = {f"__{end}{axis}": side(pick, axis) for end, pick in (("min", F.array_min), ("max", F.array_max))
+              for axis in ("lon", "lat")}
+    extent = F.greatest(F.col("__maxlon") - F.col("__minlon"), F.col("__maxlat") - F.col("__minlat"))
+    level = F.when(extent > 2.0 ** FINEST_LEVEL, F.ceil(F.log2(extent))).otherwise(FINEST_LEVEL).cast("int")
+    cell = lambda bound: F.floor(F.col(bound) / F.pow(F.lit(2.0), "__level"))
+    return (polygons.withColumns(bounds).where("__minlon is not null and __minlat is not null")
+            .withColumn("__level", level)
+            .withColumn("__cx", F.explode(F.sequence(cell("__minlon"), cell("__maxlon"))))
+            .withColumn("__cy", F.explode(F.sequence(cell("__minlat"), cell("__maxlat"))))
+            .drop(*bounds))
 
 
 def points_in_polygons(points: DataFrame, polygons: DataFrame, lon: str = "longitude", lat: str = "latitude",
-                       rings: str = "zip_code_geom", cell: float | None = None) -> DataFrame:
+                       rings: str = "zip_code_geom") -> DataFrame:
     """Each point joined to every polygon strictly containing it (inner: points in no polygon drop out).
 
     Polygon columns must not clash with point columns; ``rings`` holds the
     polygon's rings (first the outer boundary, then holes) of (lon, lat) structs.
     """
-    cell = cell or grid_cell_size(polygons, rings)
-    cells = polygon_cells(polygons, cell, rings).withColumnRenamed("__cell", "__poly_cell")
-    located = points.where(F.col(lon).isNotNull() & F.col(lat).isNotNull()).withColumn(
-        "__cell", _cell_key(F.floor(F.col(lon) / cell), F.floor(F.col(lat) / cell)))
-    return (located.join(cells, F.col("__cell") == F.col("__poly_cell"))
-            .where(polygon_strictly_contains(rings, lon, lat))
-            .drop("__cell", "__poly_cell"))
+    cells = polygon_cells(polygons, rings)
+    # One number per power of two between the smallest and the largest polygon.
+    levels = sorted(r[0] for r in cells.select("__level").distinct().collect())
+    width = F.pow(F.lit(2.0), "__level")
+    located = (points.where(F.col(lon).isNotNull() & F.col(lat).isNotNull())
+               .withColumn("__level", F.explode(F.array(*map(F.lit, levels)).cast("array<int>")))
+               .withColumns({"__cx": F.floor(F.col(lon) / width), "__cy": F.floor(F.col(lat) / width)}))
+    place = ["__level", "__cx", "__cy"]
+    return located.join(cells, place).where(polygon_strictly_contains(rings, lon, lat)).drop(*place)

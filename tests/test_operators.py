@@ -17,6 +17,7 @@ from dataloom.functions.text import shortest_decimal
 from dataloom.operators.dedupe import keep_first
 from dataloom.operators.joins import duplicate_rows, mark_membership
 from dataloom.operators.quality import (check_scores, custom_expr, custom_statement, fresh, member_of, no_duplicates, not_blank, not_null, run_suite, share_in)
+from dataloom.operators.spatial import points_in_polygons, polygon_cells
 from dataloom.sources.convert import convert_format, existing_partitions, writer_options
 
 GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
@@ -100,6 +101,8 @@ def test_membership_keeps_three_valued_logic(spark):
     ref = spark.createDataFrame([(1,), (None,)], "r bigint")
     flags = [r.f for r in mark_membership(df, "v", ref, "r", "f").orderBy("v").collect()]
     assert flags == [None, True, False]
+    texts = spark.createDataFrame([("1",), ("x",)], "r string").where("r != 'x'")
+    assert [r.f for r in mark_membership(df, "v", texts, "r", "f").orderBy("v").collect()] == [None, True, False]
     out = run_suite(df, [member_of("B", "IN_REF", "v", ref, "r")], "2024-03-15").first()
     assert (out.success_count, out.failed_count, out.null_count) == (1, 1, 1)
 
@@ -158,6 +161,22 @@ def test_point_in_polygon_edges_vertices_and_holes(spark):
     assert got == [p[2] for p in points]
 
 
+def test_a_country_among_districts_costs_few_cells(spark):
+    ring = "array<array<struct<lon:double,lat:double>>>"
+    squares = [(-40.0, -30.0, 45.0, 38.0), (0.0, 0.0, 0.0, 0.0), (-1.0, -1.0, 1.0, 1.0)]
+    squares += [(x / 50, y / 50, x / 50 + 0.02, y / 50 + 0.02) for x in range(-5, 5) for y in range(-5, 5)]
+    areas = spark.createDataFrame([(i, [square(*s)]) for i, s in enumerate(squares)] + [(900, None), (901, [[]])],
+                                  f"area int, zip_code_geom {ring}")
+    assert polygon_cells(areas).count() <= 4 * len(squares)
+    draw = random.Random(3)
+    points = [(draw.uniform(-0.2, 0.2), draw.uniform(-0.2, 0.2)) for _ in range(200)]
+    points += [(0.01, 0.01), (-0.1, 0.03), (44.9, 37.9), (45.0, 0.0), (170.0, 80.0)]
+    found = points_in_polygons(spark.createDataFrame(points + [(None, 1.0)], "longitude double, latitude double"), areas)
+    expected = [(x, y, i) for x, y in points for i, (x0, y0, x1, y1) in enumerate(squares) if x0 < x < x1 and y0 < y < y1]
+    assert sorted((r.longitude, r.latitude, r.area) for r in found.collect()) == sorted(expected)
+    assert points_in_polygons(found.select("longitude", "latitude"), areas.limit(0)).count() == 0
+
+
 def test_conversion_modes(spark):
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     dest = os.path.join(run, "out")

@@ -7,10 +7,11 @@ import io
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from dataloom.operators.quality import not_blank, not_null, run_suite, valid_email
-from dataloom.operators.joins import orphan_rows
+from dataloom.operators.joins import duplicate_rows, mark_membership, orphan_rows
 from dataloom.plans import products
 from dataloom.sources.feeds import CodeTables, read_table
 
@@ -56,6 +57,29 @@ def test_row_rules_share_one_scan(spark):
     assert tree.count("Scan parquet") == 1
 
 
+@pytest.mark.parametrize("job", [
+    lambda df, keys: duplicate_rows(df, ["k"]),
+    lambda df, keys: orphan_rows(df, "k", keys, "r"),
+    lambda df, keys: mark_membership(df, "k", keys, "r", "known"),
+])
+def test_joins_split_a_hot_key(spark, job):
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+              "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20000",
+              "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+              "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10000"}
+    before = {k: spark.conf.get(k, None) for k in limits}
+    try:
+        for k, v in limits.items():
+            spark.conf.set(k, v)
+        rows = spark.range(0, 60000, 1, 8).selectExpr("if(id % 3 = 0, 7, id) as k", "uuid() as filler")
+        out = job(rows, spark.range(0, 9000).selectExpr("id as r"))
+        out.collect()
+        assert "skew=true" in out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def test_dedupe_is_an_aggregation_not_a_window(spark):
     # A group of copies is combined map-side by the aggregate; a window would gather it in one task.
     tree = plan_tree(products.customer_data(read_table(spark, SMALL, "raw_customers")))

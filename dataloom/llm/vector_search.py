@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import heapq
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from operator import mul
 
 import numpy as np
 import pandas as pd
@@ -13,6 +17,8 @@ from dataloom.llm.tables import ship_library, table
 
 LEAF = 128  # vectors that are compared directly
 BRANCHES = 32  # centres tried before the remaining vectors join their nearest one
+LONGEST = 2 ** 63 - 1
+FOUND = ["query_row", "query_id", "vec_id", "score", "beyond"]
 SHRINK = 1.3  # each level of the tree covers balls smaller by this factor
 
 
@@ -92,15 +98,44 @@ class DualSearch:
             self.scores[q], self.found[q] = np.take_along_axis(scores, best, 1), np.take_along_axis(ids, best, 1)
 
 
+def _whole(x: float) -> int:
+    """floor(1024 * x) of a double of any size."""
+    return math.floor(x * 1024) if abs(x) < 2.0 ** 60 else int(x) * 1024
+
+
+def _as_long(score: int) -> tuple[int, str]:
+    """The nearest long, and a text by which scores that share it are ordered."""
+    if abs(score) < LONGEST:
+        return score, ""
+    digits = f"{len(str(abs(score))):05d}{abs(score)}"
+    return (LONGEST, digits) if score > 0 else (-LONGEST, digits.translate(str.maketrans("0123456789", "9876543210")))
+
+
+def _compare_exactly(queries: pd.DataFrame, data: pd.DataFrame, k: int) -> Iterator[tuple]:
+    """The best of each query, by sums of whole numbers of any size."""
+    vectors = [[_whole(x) for x in v] for v in data["vector"]]
+    ids = data["vec_id"].tolist()
+    for row, own, vector in zip(queries["query_row"], queries["vec_id"], queries["vector"], strict=True):
+        query = [_whole(x) for x in vector]
+        scores = ((-sum(map(mul, query, v)), i) for i, v in zip(ids, vectors, strict=True) if i != own)
+        yield from ((row, own, i, *_as_long(-score)) for score, i in heapq.nsmallest(k, scores))
+
+
 def _search_tile(queries: pd.DataFrame, data: pd.DataFrame, k: int) -> pd.DataFrame:
-    stack = lambda column: np.floor(1024 * np.stack(column.to_numpy()).astype(np.float64))
-    if not len(queries) or not len(data):
-        return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
-    found = DualSearch(stack(queries["vector"]), queries["vec_id"].to_numpy(), stack(data["vector"]),
-                       data["vec_id"].to_numpy(), k)
-    real = np.isfinite(found.scores)
-    return pd.DataFrame({"query_id": np.repeat(found.query_ids, real.sum(axis=1)), "vec_id": found.found[real],
-                         "score": found.scores[real].astype(np.int64)})
+    """The best of one pair of tiles for each of its queries."""
+    large = data[data["large"]]
+    small, small_data = queries[~queries["large"]], data[~data["large"]]
+    exact = [*_compare_exactly(queries[queries["large"]], data, k), *(_compare_exactly(small, large, k) if len(large) else ())]
+    parts = [pd.DataFrame(exact, columns=FOUND)] if exact else []
+    if len(small) and len(small_data):
+        stack = lambda column: np.floor(1024 * np.stack(column.to_numpy()).astype(np.float64))
+        trees = DualSearch(stack(small["vector"]), small["vec_id"].to_numpy(), stack(small_data["vector"]),
+                           small_data["vec_id"].to_numpy(), k)
+        real = np.isfinite(trees.scores)
+        per_query = lambda column: np.repeat(small[column].to_numpy(), real.sum(axis=1))
+        parts.append(pd.DataFrame({"query_row": per_query("query_row"), "query_id": per_query("vec_id"),
+                                   "vec_id": trees.found[real], "score": trees.scores[real].astype(np.int64), "beyond": ""}))
+    return pd.concat(parts) if parts else pd.DataFrame(columns=FOUND)
 
 
 def nearest_vectors(vectors: DataFrame, is_query, k: int = 10, query_rows: int = 4000, data_rows: int = 20000,
@@ -110,22 +145,25 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 10, query_rows: int =
     Queries and data are dealt into tiles of bounded size. Each pair of tiles is
     one task's work: it covers both by trees and skips pairs of balls that
     cannot beat the k-th score of any query in the ball. The best of all tiles
-    are then merged.
+    are then merged. Vectors with a norm of 2**16 and more, whose scores doubles
+    cannot hold exactly, are compared one by one with whole numbers of any size.
 
     Returns ``query_id, rank, vec_id, score``, ties ranked by smaller id. A
     vector that is null or empty, holds nulls or non-finite values, or has no id
-    takes no part, nor does one too large for exact scores (a norm of 2**16 and
-    more). Only vectors of one length are compared. Rows that repeat an id are
-    one vector each but never match their own id. Other columns are ignored.
+    takes no part. Scores beyond a long are ranked exactly and returned as the
+    nearest long. Only vectors of one length are compared. Rows that repeat an
+    id are one vector each but never match their own id; each repeated query row
+    gets its own ``k`` results. Other columns are ignored.
     """
     ship_library(vectors.sparkSession)
-    # Scores are sums of whole numbers below 2**53, which doubles hold exactly.
+    # Between smaller vectors, scores are sums of whole numbers below 2**53, which doubles hold exactly.
     norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
+    finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     usable = (vectors.select(F.col(id_column).cast("long").alias("vec_id"),
                              F.col(vector_column).cast("array<double>").alias("vector"))
-              .where("vec_id is not null and size(vector) > 0").withColumn("norm", norm)
-              .where(F.col("norm") < 2.0 ** 32).withColumn("length", F.size("vector")).drop("norm"))
-    queries = usable.where(is_query)
+              .where("vec_id is not null and size(vector) > 0").where(finite)
+              .withColumns({"large": norm >= 2.0 ** 32, "length": F.size("vector")}))
+    queries = usable.where(is_query).withColumn("query_row", F.monotonically_increasing_id())
     tiles = lambda df, rows: max(1, -(-df.count() // rows))
     n_queries, n_data = tiles(queries, query_rows), tiles(usable, data_rows)
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
@@ -134,8 +172,8 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 10, query_rows: int =
     right = usable.withColumn("data_tile", dealt(n_data)).withColumn("query_tile", every(n_queries))
     place = ["query_tile", "data_tile", "length"]
     found = (left.groupBy(place).cogroup(right.groupBy(place))
-             .applyInPandas(lambda q, d: _search_tile(q, d, k), "query_id long, vec_id long, score long"))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+             .applyInPandas(lambda q, d: _search_tile(q, d, k), "query_row long, query_id long, vec_id long, score long, beyond string"))
+    best = Window.partitionBy("query_row").orderBy(F.desc("score"), F.desc("beyond"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 

@@ -1,5 +1,8 @@
 """Pages, vectors, graph components and the search structures, against plain Python."""
 
+import collections
+from fractions import Fraction
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -69,6 +72,22 @@ def test_nearest_vectors_equal_all_scores(spark, spread):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_large_vectors_and_repeated_queries_take_part(spark):
+    draw = np.random.default_rng(3)
+    sizes = [1.0] * 30 + [1e5, 3e9, 1e160, 1e300, 1.7e308, -1e300]
+    rows = [(i, [float(x) for x in size * draw.uniform(-1, 1, 4)]) for i, size in enumerate(sizes)]
+    vectors = spark.createDataFrame([*rows, rows[0], rows[0], rows[33]], "vec_id long, embedding array<double>")
+    found = nearest_vectors(vectors, F.col("vec_id") % 3 == 0, k=5, query_rows=4, data_rows=9).collect()
+    whole = {i: [int(Fraction(x) * 1024 // 1) for x in v] for i, v in rows}
+    copies = collections.Counter({0: 3, 33: 2})
+    expected, most = [], 2 ** 63 - 1
+    for q in range(0, len(rows), 3):
+        others = [i for i in whole for _ in range(copies[i] or 1) if i != q]
+        scores = sorted((-sum(a * b for a, b in zip(whole[q], whole[i], strict=True)), i) for i in others)[:5]
+        expected += [(q, rank + 1, i, max(-most, min(most, -s))) for rank, (s, i) in enumerate(scores)] * (copies[q] or 1)
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(300)]
     star = [(1000, 1000 + i) for i in range(1, 200)]

@@ -20,7 +20,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dataloom.functions.dates import parse_iso_date
@@ -313,24 +313,26 @@ def run_suite_history(df: DataFrame, checks: Sequence[Check], date_column: str,
     """The suite as it would have reported on each run date R, over the rows dated before R.
 
     Instead of re-running the suite once per run date, every count is
-    aggregated once per data day and accumulated over days with windows over
-    that small per-day table (one row per calendar day, however large the
-    feed): row rules and shares are running sums, freshness is a sum over the
-    ``days`` days before R, and duplicates are tracked per value as running
-    counts whose changes are summed per day. Rows whose date is not a valid
-    date are never in scope. Statement rules are not supported here.
+    aggregated once per data day (``summarize_days``) and accumulated over days
+    (``accumulate_days``). Rows whose date is not a valid date are never in
+    scope. Statement rules are not supported here.
     """
-    from pyspark.sql import Window
+    return accumulate_days(*summarize_days(df, checks, date_column), checks, run_dates)
 
+
+def summarize_days(df: DataFrame, checks: Sequence[Check], date_column: str) -> tuple[DataFrame, DataFrame]:
+    """What each day's rows add to a suite's counts; summaries of different days can be united.
+
+    The first table has one row per day, with the counts of every check. The
+    second has ``__rule, __v, __key, __n``: how often a day holds each value
+    that a uniqueness rule looks at.
+    """
     if any(c.kind == "statement" for c in checks):
         raise ValueError("statement rules cannot be accumulated over run dates")
-    spark = df.sparkSession
-    keys = sorted(_day_number(d) for d in run_dates)
     raw_day = F.col(date_column)
     day = parse_iso_date(raw_day) if dict(df.dtypes).get(date_column) == "string" else raw_day.cast("date")
     data = (df.withColumn("__day", day).where(F.col("__day").isNotNull())
-            .withColumn("__key", F.datediff(F.col("__day"), F.lit("1970-01-01").cast("date")))
-            .where(F.col("__key") < keys[-1]))
+            .withColumn("__key", F.datediff(F.col("__day"), F.lit("1970-01-01").cast("date"))))
     flags = {}
     for i, c in enumerate(checks):
         if c.kind == "member":
@@ -347,18 +349,31 @@ def run_suite_history(df: DataFrame, checks: Sequence[Check], date_column: str,
                      _count_if(scope & outcome.isNull()).alias(f"null_{i}")]
         elif c.kind == "share":
             aggs.append(_count_if(scope & F.col(c.target).isin(c.params["values"])).alias(f"ok_{i}"))
-    per_day = data.groupBy("__key").agg(*aggs)
-
     # All uniqueness rules share one pass over (rule, value) pairs.
-    unique = {i: c for i, c in enumerate(checks) if c.kind == "unique"}
-    table = per_day.withColumn("__spine", F.lit(False))
+    pairs = [F.struct(F.lit(i).alias("__rule"), F.when(_in_scope(c), _unique_value(c)).cast("string").alias("__v"))
+             for i, c in enumerate(checks) if c.kind == "unique"]
+    nothing = F.array().cast("array<struct<__rule:int,__v:string>>")
+    values = (data.select("__key", F.inline(F.array(*pairs) if pairs else nothing)).where(F.col("__v").isNotNull())
+              .groupBy("__rule", "__v", "__key").agg(F.count(F.lit(1)).alias("__n")))
+    return data.groupBy("__key").agg(*aggs), values
+
+
+def accumulate_days(per_day: DataFrame, values: DataFrame, checks: Sequence[Check], run_dates: Sequence[str]) -> DataFrame:
+    """The suite's report on each run date from the summaries of days (see ``summarize_days``).
+
+    Windows run over the small per-day table (one row per calendar day, however
+    large the feed): row rules and shares are running sums, freshness is a sum
+    over the ``days`` days before R, and duplicates are tracked per value as
+    running counts whose changes are summed per day.
+    """
+    keys = sorted(_day_number(d) for d in run_dates)
+    spark = per_day.sparkSession
+    table = per_day.where(F.col("__key") < keys[-1]).withColumn("__spine", F.lit(False))
+    unique = [i for i, c in enumerate(checks) if c.kind == "unique"]
     if unique:
-        pairs = F.array(*[F.struct(F.lit(i).alias("__rule"), F.when(_in_scope(c), _unique_value(c)).cast("string").alias("__v"))
-                          for i, c in unique.items()])
-        vals = (data.select("__key", F.inline(pairs)).where(F.col("__v").isNotNull())
-                .groupBy("__rule", "__v", "__key").agg(F.count(F.lit(1)).alias("__n")))
         w = Window.partitionBy("__rule", "__v").orderBy("__key")
-        running = (vals.withColumn("__c", F.sum("__n").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        running = (values.where(F.col("__key") < keys[-1])
+                   .withColumn("__c", F.sum("__n").over(w.rowsBetween(Window.unboundedPreceding, 0)))
                    .withColumn("__next", F.lead("__key").over(w))
                    .where(F.col("__c") >= 2))
         changes = running.select("__rule", F.inline(F.array(

@@ -8,7 +8,7 @@ written to tag tables of the catalog (one row per entity and tag).
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from dataloom import schemas
 from dataloom.operators.profiling import LEVELS, profile_columns
-from dataloom.operators.quality import check_scores, run_suite_history
+from dataloom.operators.quality import Check, accumulate_days, check_scores, run_suite_history, summarize_days
 from dataloom.plans import suites
 from dataloom.plans.calendar import AS_OF, business_days
 from dataloom.sources.feeds import FEED_ENTITIES, FEEDS, read_table
+from dataloom.sources.incremental import mark_loaded, new_units
 from dataloom.sources.tables import Warehouse
 
 # Dimension fields of the quality tag, in tag order.
@@ -115,6 +116,75 @@ def run_quality_trend(spark: SparkSession, root: str, first_run: str = "2024-03-
     return quality_trend(history)
 
 
+DAY_COUNTS = "entity string, check_name string, outcome string, n bigint, data_date date"
+DAY_VALUES = "entity string, check_name string, value binary, n bigint, data_date date"
+
+
+def _check_name(check: Check) -> str:
+    return "/".join(str(part) for part in (check.binding_id, check.rule_id, check.column_id))
+
+
+def summarize_new_days(warehouse: Warehouse, entity: str, feed: DataFrame, checks: Sequence[Check],
+                       date_column: str = "dt") -> list[str]:
+    """Store the quality summary of every day of ``feed`` that has none yet; returns these days.
+
+    Only the rows of new days are read. Values that must be unique are stored as
+    digests. A day counts as summarized after its summary is written, so an
+    interrupted run is done again. Stored days keep the verdict of their time.
+    """
+    label = f"quality of {entity}"
+    days = new_units(feed, warehouse, label, date_column)
+    if days:
+        counts, values = summarize_days(feed.where(F.col(date_column).isin(days)), checks, date_column)
+        date = F.date_add(F.lit("1970-01-01").cast("date"), F.col("__key")).alias("data_date")
+        names = F.array(*[F.lit(_check_name(c)) for c in checks])
+        outcomes = [F.struct(names[int(c.split("_")[1])].alias("check_name"), F.lit(c.split("_")[0]).alias("outcome"),
+                             F.col(c).alias("n")) for c in counts.columns if c != "__key"]
+        for name, ddl, rows in (
+                ("quality_day_counts", DAY_COUNTS, counts.select(date, F.inline(F.array(*outcomes)))),
+                ("quality_day_values", DAY_VALUES, values.select(date, names[F.col("__rule")].alias("check_name"),
+                                                                 F.unhex(F.sha2("__v", 256)).alias("value"), F.col("__n").alias("n")))):
+            warehouse.write(rows.withColumn("entity", F.lit(entity)), name, ddl, partition_by=("entity", "data_date"))
+        mark_loaded(warehouse, label, days)
+    return days
+
+
+def stored_suite_history(warehouse: Warehouse, entity: str, checks: Sequence[Check], run_dates: Sequence[str]) -> DataFrame:
+    """The suite's report on each run date from the stored summaries alone.
+
+    A check that a stored day does not know has no rows on that day.
+    """
+    key = F.datediff("data_date", F.lit("1970-01-01").cast("date")).alias("__key")
+    of_entity = lambda name, ddl: warehouse.read(name, ddl).where(F.col("entity") == entity)
+    number = {_check_name(c): i for i, c in enumerate(checks)}
+    wanted = [(name, i, outcome) for name, i in number.items() for outcome in ("rows", "ok", "bad", "null")]
+    counts = of_entity("quality_day_counts", DAY_COUNTS).groupBy(key).agg(*[
+        F.coalesce(F.sum(F.when((F.col("check_name") == name) & (F.col("outcome") == outcome), F.col("n"))), F.lit(0))
+        .alias(f"{outcome}_{i}") for name, i, outcome in wanted])
+    rules = F.create_map(*[F.lit(x) for pair in number.items() for x in pair])
+    values = (of_entity("quality_day_values", DAY_VALUES)
+              .select(F.try_element_at(rules, F.col("check_name")).alias("__rule"), F.col("value").alias("__v"), key,
+                      F.col("n").alias("__n")).where("__rule is not null"))
+    return accumulate_days(counts, values, checks, run_dates)
+
+
+def run_quality_trend_daily(spark: SparkSession, root: str, first_run: str = "2024-03-02", last_run: str = AS_OF,
+                            warehouse: Warehouse | None = None) -> DataFrame:
+    """The quality trend from summaries kept in the warehouse: each run reads only the days that arrived since the last.
+
+    The history before the last run date is summarized first, then the last day on its own, as the daily job does.
+    """
+    wh = warehouse or Warehouse.for_run(spark, "quality_trend_daily")
+    run_dates = business_days(first_run, last_run)
+    parts = []
+    for entity, (table, checks) in TREND_SUITES.items():
+        feed, suite = read_table(spark, root, table), checks(spark, root)
+        for before in run_dates[-2:]:
+            summarize_new_days(wh, entity, feed.where(F.col("dt") < before), suite)
+        parts.append(stored_suite_history(wh, entity, suite, run_dates).withColumn("entity", F.lit(entity)))
+    return quality_trend(reduce(DataFrame.unionByName, parts))
+
+
 # ---------------------------------------------------------------- sensitive data
 
 def record_profile(wh: Warehouse, profile: DataFrame, run_ts: str | None = None) -> DataFrame:

@@ -162,6 +162,7 @@ def test_geohash_customers_matches_bisection(spark):
 def test_quality_trend_equals_suite_rerun_per_day(spark):
     trend = {(r.entity, r.run_date, r.dimension): r.score for r in governance.run_quality_trend(spark, SMALL).collect()}
     feeds = {"customers_data": ("raw_customers", suites.customer_raw_checks()),
+             "merchants_data": ("raw_merchants", suites.merchant_checks(read_table(spark, SMALL, "mcc_codes"), "dt")),
              "auth_data": ("raw_auths", suites.auth_checks("dt"))}
     for entity, (table, rules) in feeds.items():
         df = read_table(spark, SMALL, table)
@@ -178,6 +179,21 @@ def test_quality_trend_equals_suite_rerun_per_day(spark):
                 assert trend[(entity, day, d)] == pytest.approx(score, nan_ok=True), (entity, run_date, d)
 
 
+@pytest.mark.parametrize("root", [SMALL, ODD], ids=["small", "odd"])
+def test_trend_from_stored_days_equals_trend_from_all_rows(spark, root):
+    wh = Warehouse.for_run(spark, "trend")
+    trend = governance.run_quality_trend_daily(spark, root, warehouse=wh)
+    assert_same_rows(spark_rows(trend), spark_rows(governance.run_quality_trend(spark, root)))
+    stored = {(r.entity, r.run_date, r.dimension): (r.score, r.change) for r in trend.collect()}
+    for (entity, day, dimension), (score, change) in stored.items():
+        before = stored.get((entity, day - dt.timedelta(days=1), dimension), (None, None))[0]
+        assert change == (None if before is None or score is None else pytest.approx(score - before))
+    feed, suite = read_table(spark, root, "raw_customers"), suites.customer_raw_checks()
+    late = feed.where("dt = '2024-03-01'").withColumn("dt", F.lit("2024-03-20"))
+    again = Warehouse(spark, wh.root)
+    assert governance.summarize_new_days(again, "customers_data", feed.where("dt < '2024-03-15'").union(late), suite) == ["2024-03-20"]
+
+
 def test_scorecard_from_recorded_results(spark):
     card = {r.entity: r for r in governance.run_quality_scorecard(spark, SMALL).collect()}
     assert set(card) == {"customers_data", "customer_data", "tokenized_customer_data", "merchants_data",

@@ -20,7 +20,7 @@ from dataloom.sources.load_sql import apply_sql
 from dataloom.sources.lookups import append_evolving, read_evolving
 from dataloom.sources.tables import Warehouse
 
-from .conftest import ODD, SMALL, assert_same_rows, duck, duck_rows, spark_rows
+from .conftest import ODD, SMALL, assert_same_rows, duck, duck_rows, norm, spark_rows
 from .test_operators import brute_geohash
 
 TOKEN_FIELDS = ["client_id", "ssn", "first_name", "last_name", "dob", "gender", "street", "city", "state",
@@ -134,18 +134,23 @@ def test_merchants_in_zip_areas_equals_all_pairs(spark, root):
     assert_same_rows(spark_rows(products.run_merchants_in_zip_areas(spark, root)), expected)
 
 
-def test_geocoded_merchants_fill_only_nulls(spark):
-    out = products.run_geocoded_merchants(spark, ODD).collect()
-    pairs = {(r.merchant_id, r.dt): r for r in read_table(spark, ODD, "raw_merchants").collect()}
-    inside = spark_rows(products.run_merchants_in_zip_areas(spark, ODD))
-    day = Counter(k for k in inside.elements() if k[1] == "2024-03-14")
-    assert len(out) >= sum(day.values())
-    for r in out:
-        raw = pairs[(r.merchant_id, "2024-03-14")]
-        if raw.city is not None:
-            assert r.city == raw.city
-        if raw.zip is not None:
-            assert r.zip == raw.zip
+@pytest.mark.parametrize("root", [SMALL, ODD], ids=["small", "odd"])
+def test_geocoded_merchants_take_missing_fields_from_their_area(spark, root):
+    areas = [a for a in read_table(spark, root, "zip_areas").collect() if a.zip_code_geom]
+    # Many merchants lack one of the three fields here, so that each is seen to be filled.
+    merchants = read_table(spark, root, "raw_merchants").withColumns({
+        c: F.when(F.pmod(F.xxhash64("merchant_id"), F.lit(4)) != i, F.col(c)) for i, c in enumerate(["city", "state", "zip"])})
+    codes = read_table(spark, root, "mcc_codes")
+    expected = Counter()
+    for m in products.core_merchants(merchants, codes).collect():
+        for a in areas:
+            if m.longitude is not None and m.latitude is not None and rings_contain(a.zip_code_geom, m.longitude, m.latitude):
+                found = m.asDict()
+                for field, value in {"city": a.city, "state": a.state_name, "zip": a.zip_code}.items():
+                    found[field] = value if found[field] is None else found[field]
+                expected[tuple(norm(v) for v in found.values())] += 1
+    assert expected
+    assert_same_rows(spark_rows(products.geocoded_merchants(merchants, codes, read_table(spark, root, "zip_areas"))), expected)
 
 
 def test_geohash_customers_matches_bisection(spark):

@@ -6,6 +6,7 @@ import os
 import tempfile
 from collections import Counter
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from dataloom.plans import loads
 from dataloom.sources.delimited import read_delimited_files
 from dataloom.sources.feeds import read_table
 from dataloom.sources.inventory import file_inventory, landing_inventory
+from dataloom.sources.lookups import load_lookup_files, read_evolving
+from dataloom.sources.tables import Warehouse
 
 from .conftest import SMALL
 
@@ -57,6 +60,33 @@ def test_file_inventory_matches_line_inventory(spark):
     assert by_files == by_lines
 
 
+def test_lookup_files_detect_types_and_reject_changes(spark):
+    # Lookup files made up for the test.
+    wh = Warehouse.for_run(spark, "lookups")
+
+    def load(**files):
+        paths = {}
+        for name, text in files.items():
+            folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+            paths[name] = os.path.join(folder, "part.csv")
+            with open(paths[name], "w", encoding="utf-8") as out:
+                out.write(text)
+        return {(r.lookup, r.column_name): (r.column_type, r.rows, r.non_null_count)
+                for r in load_lookup_files(wh, paths).collect()}
+
+    assert load(codes='code,label,rate\n1,"a ""b"", c",1.5\n2,,2\n') == {
+        ("codes", "code"): ("bigint", 2, 2), ("codes", "label"): ("string", 2, 1), ("codes", "rate"): ("double", 2, 2)}
+    assert load(codes="code,label,rate,since\n9999999999,007,3,2024-03-01\n") == {
+        ("codes", "code"): ("bigint", 3, 3), ("codes", "label"): ("string", 3, 2), ("codes", "rate"): ("double", 3, 3),
+        ("codes", "since"): ("date", 3, 1)}
+    assert load(codes="code,rate\n,4\n")["codes", "code"] == ("bigint", 4, 3)
+    stored = read_evolving(spark, wh.path("codes"))
+    assert {r.label for r in stored.collect()} == {'a "b", c', None, "007"}
+    with pytest.raises(TypeError, match="code changes type"):
+        load(others="x\n1\n", codes="code\nabc\n")
+    assert read_evolving(spark, wh.path("codes")).count() == 4 and not wh.exists("others")
+
+
 texts = st.one_of(st.none(), st.text(alphabet=" \t\r\n@ab-0123456789", max_size=12))
 
 

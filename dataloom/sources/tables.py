@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from dataloom.operators.shape import conform
 from dataloom.schemas import struct_of
-from dataloom.session import new_run_dir
+from dataloom.session import new_run_dir, setting
 
 WRITE_MODES = ("replace", "append")
 RETENTION = "retention"
 RETENTION_DDL = "table_name string, date_column string, cutoff date"
+WRITE_TASK_BYTES = 16 << 20  # shuffled bytes that one task writes
 
 
 class Warehouse:
@@ -26,7 +27,8 @@ class Warehouse:
     (the default) swaps only the partitions present in the written rows, so
     rerunning a day does not duplicate it; ``mode="append"`` adds rows.
     Rows are gathered by partition before they are written, so that a day has a
-    few files of good size; Spark splits large days over several tasks.
+    few files of good size; a day of more than ``WRITE_TASK_BYTES`` is written
+    by several tasks at once.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -83,7 +85,8 @@ class Warehouse:
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         else:
             writer = writer.mode("append")
-        writer.parquet(self.path(name))
+        with setting(self.spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", str(WRITE_TASK_BYTES)):
+            writer.parquet(self.path(name))
         self._known.add(name)
 
     def read(self, name: str, ddl: str) -> DataFrame:

@@ -49,6 +49,19 @@ def test_writes_gather_each_day_into_few_files(spark, days):
     assert len(warehouse.read("t", DDL).inputFiles()) <= 12
 
 
+def test_a_large_day_is_written_by_several_tasks(spark, monkeypatch):
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key, None)
+    monkeypatch.setattr("dataloom.sources.tables.WRITE_TASK_BYTES", 20_000)
+    warehouse = Warehouse.for_run(spark, "large-day")
+    day = spark.range(0, 40_000, numPartitions=8).selectExpr("id", "date'2024-03-01' as ingest_date")
+    warehouse.write(day, "t", "id bigint, ingest_date date")
+    written = warehouse.read("t", "id bigint, ingest_date date")
+    assert written.where("id is not null").selectExpr("input_file_name() as f").distinct().count() > 3
+    assert written.count() == 40_000
+    assert spark.conf.get(key, None) == before
+
+
 def test_a_stopped_day_is_finished_by_the_next_run(spark):
     place = Warehouse.for_run(spark, "stopped").root
     with pytest.raises(RuntimeError, match="stopped"):

@@ -19,6 +19,7 @@ import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -174,6 +175,15 @@ def _count_if(cond: Column) -> Column:
 
 def run_suite(df: DataFrame, checks: Sequence[Check], as_of: str) -> DataFrame:
     """Evaluate ``checks`` on ``df`` and return one summary row per check."""
+    return run_suite_on_dates(df, checks, [as_of]).select(*SUMMARY_COLUMNS)
+
+
+def run_suite_on_dates(df: DataFrame, checks: Sequence[Check], dates: Sequence[str]) -> DataFrame:
+    """The summary of ``checks`` for a run on each of ``dates``, told apart by the text column ``as_of``.
+
+    All runs see the same rows and only freshness depends on the date, so the
+    rows are read and counted once, however many dates there are.
+    """
     for c in checks:
         if c.kind not in ROW_KINDS + TABLE_KINDS:
             raise ValueError(f"unknown rule kind {c.kind!r}")
@@ -203,8 +213,9 @@ def run_suite(df: DataFrame, checks: Sequence[Check], as_of: str) -> DataFrame:
         elif c.kind == "fresh":
             day = c.params["date_column"]
             as_date = parse_iso_date(day) if dict(data.dtypes).get(day) == "string" else F.col(day)
-            cutoff = F.date_sub(F.lit(as_of).cast("date"), int(c.params["days"]))
-            aggs.append(_count_if(scope & (as_date >= cutoff)).alias(f"ok_{i}"))
+            for k, as_of in enumerate(dates):
+                cutoff = F.date_sub(F.lit(as_of).cast("date"), int(c.params["days"]))
+                aggs.append(_count_if(scope & (as_date >= cutoff)).alias(f"ok_{i}_{k}"))
         else:
             aggs.append(_count_if(scope & F.col(c.target).isin(c.params["values"])).alias(f"ok_{i}"))
 
@@ -212,7 +223,7 @@ def run_suite(df: DataFrame, checks: Sequence[Check], as_of: str) -> DataFrame:
     if fused:
         summary = data.agg(*aggs)
         rows = []
-        for i in fused:
+        for (k, as_of), i in product(enumerate(dates), fused):
             c = checks[i]
             total = F.col(f"rows_{i}")
             if c.is_row_rule:
@@ -221,7 +232,7 @@ def run_suite(df: DataFrame, checks: Sequence[Check], as_of: str) -> DataFrame:
                 passed = bad == 0
             elif c.kind == "fresh":
                 ok = bad = nul = F.lit(None).cast("bigint")
-                violations = F.when(F.col(f"ok_{i}") == 0, 1).otherwise(0).cast("bigint")
+                violations = F.when(F.col(f"ok_{i}_{k}") == 0, 1).otherwise(0).cast("bigint")
                 passed = violations == 0
             else:
                 ok = bad = nul = F.lit(None).cast("bigint")
@@ -231,23 +242,24 @@ def run_suite(df: DataFrame, checks: Sequence[Check], as_of: str) -> DataFrame:
                     .otherwise(0).cast("bigint")
                 passed = violations == 0
             rows.append(F.struct(
-                F.lit(c.binding_id).alias("binding_id"), F.lit(c.rule_id).alias("rule_id"),
+                F.lit(as_of).alias("as_of"), F.lit(c.binding_id).alias("binding_id"), F.lit(c.rule_id).alias("rule_id"),
                 F.lit(c.column_id).alias("column_id"), F.lit(c.dimension).alias("dimension"),
                 total.cast("bigint").alias("rows_checked"), ok.cast("bigint").alias("success_count"),
                 bad.cast("bigint").alias("failed_count"), nul.cast("bigint").alias("null_count"),
                 violations.alias("violation_count"), passed.alias("passed")))
         parts.append(summary.select(F.inline(F.array(*rows))))
 
+    every_date = F.explode(F.array(*[F.lit(as_of) for as_of in dates]))
     for c in checks:
         if c.kind == "unique":
-            parts.append(_table_summary(c, _duplicate_counts(df, c)))
+            parts.append(_table_summary(c, _duplicate_counts(df, c)).withColumn("as_of", every_date))
         elif c.kind == "statement":
-            parts.append(_table_summary(c, _statement_counts(df, c)))
+            parts.append(_table_summary(c, _statement_counts(df, c)).withColumn("as_of", every_date))
 
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select(*SUMMARY_COLUMNS)
+    return out.select("as_of", *SUMMARY_COLUMNS)
 
 
 def _scoped(df: DataFrame, c: Check) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dataloom import schemas
-from dataloom.operators.quality import run_suite
+from dataloom.operators.quality import run_suite, run_suite_on_dates
 from dataloom.plans import products, suites
 from dataloom.plans.calendar import AS_OF, WORKING_DATE, business_days, next_day
 from dataloom.sources.feeds import CodeTables, Feeds, read_table
@@ -38,9 +38,12 @@ def _counts(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
 
 # ---------------------------------------------------------------- customers
 
-def customer_day(warehouse: Warehouse, customers: DataFrame, cards: DataFrame, date: str) -> None:
-    """One day of the customer job: raw suite (recorded, never blocking), then the four products."""
-    suites.record(warehouse, run_suite(customers, suites.customer_raw_checks(), next_day(date)), "customers_data")
+def customer_day(warehouse: Warehouse, customers: DataFrame, cards: DataFrame, date: str, reports: DataFrame) -> None:
+    """One day of the customer job: raw suite (recorded, never blocking), then the four products.
+
+    ``reports`` holds the raw suite's summary as of the day after ``date``.
+    """
+    suites.record(warehouse, reports.where(F.col("as_of") == next_day(date)), "customers_data")
     warehouse.write(products.customer_data(customers, date), "customer_data", schemas.CUSTOMER_DATA)
     products.build_tokenized_customers(warehouse, customers, date)
     warehouse.write(products.cc_customer_data(cards, date), "cc_customer_data", schemas.CC_CUSTOMER_DATA)
@@ -50,8 +53,12 @@ def run_customer_products_daily(spark: SparkSession, root: str, warehouse: Wareh
     """The customer job for every business day and a rerun of the last; rows per product partition."""
     wh = warehouse or Warehouse.for_run(spark, "customer_products_daily")
     customers, cards = read_table(spark, root, "raw_customers"), read_table(spark, root, "raw_cards")
-    for date in schedule():
-        customer_day(wh, customers, cards, date)
+    days = schedule()
+    # Every run checks the same feed, so its rows are counted once for all runs.
+    reports = run_suite_on_dates(customers, suites.customer_raw_checks(), sorted({next_day(d) for d in days})).persist()
+    for date in days:
+        customer_day(wh, customers, cards, date, reports)
+    reports.unpersist()
     return _counts(wh, ["customer_data", "customer_keysets", "tokenized_customer_data", "cc_customer_data"])
 
 

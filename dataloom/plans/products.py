@@ -284,6 +284,8 @@ def build_tokenized_customers(wh: Warehouse, customers: DataFrame, date: str) ->
     store_customer_keys(wh, customers, date)
     keysets = wh.read("customer_keysets", schemas.CUSTOMER_KEYSETS) \
         .where(F.col("ingest_date") == F.lit(date).cast("date"))
+    # A day's keys lie in a few files, but encryption is the dearest step: deal the rows to all cores first.
+    keysets = keysets.repartition(int(wh.spark.conf.get("spark.sql.shuffle.partitions")), "key_id")
     return _write_and_read(wh, tokenized_customer_data(keysets), "tokenized_customer_data", date)
 
 

@@ -16,7 +16,7 @@ from dataloom.functions.geo import polygon_strictly_contains, with_geohash, wkt_
 from dataloom.functions.text import shortest_decimal
 from dataloom.operators.dedupe import keep_first
 from dataloom.operators.joins import duplicate_rows, mark_membership
-from dataloom.operators.quality import (check_scores, custom_expr, custom_statement, fresh, member_of, no_duplicates, not_blank, not_null, run_suite, share_in)
+from dataloom.operators.quality import (check_scores, custom_expr, custom_statement, fresh, member_of, no_duplicates, not_blank, not_null, run_suite, run_suite_on_dates, share_in)
 from dataloom.operators.spatial import points_in_polygons, polygon_cells
 from dataloom.sources.convert import convert_format, existing_partitions, writer_options
 
@@ -120,6 +120,19 @@ def test_share_rule_with_tolerance(spark, values, passed):
     assert run_suite(df, [share_in("A", "SHARE", "g", ["M", "F"], 25.0)], "2024-03-15").first().passed is passed
 
 
+def test_one_count_reports_a_suite_for_every_run_date(spark):
+    df = spark.createDataFrame([("a", "2024-03-12", "M"), ("a", "2024-03-13", None), (None, "no date", "X")],
+                               "id string, dt string, g string")
+    checks = [not_null("B", "id"), no_duplicates("B", "id"), fresh("id", "dt", 1), share_in("A", "S", "g", ["M"], 25.0),
+              custom_statement("B", "T", "id", "select * from data where g = 'X'", "correctness")]
+    dates = ["2024-03-13", "2024-03-14", "2024-03-15"]
+    found = run_suite_on_dates(df, checks, dates)
+    for date in dates:
+        rows = found.where(F.col("as_of") == date).drop("as_of").collect()
+        assert sorted(map(str, rows)) == sorted(map(str, run_suite(df, checks, date).collect()))
+    assert [r.passed for r in found.where("dimension = 'timeliness'").orderBy("as_of").collect()] == [True, True, False]
+
+
 def test_unknown_column_path_raises(spark):
     df = spark.createDataFrame([(1,)], "a bigint")
     with pytest.raises(Exception):

@@ -1,4 +1,4 @@
-"""Main text of web pages: the marked article, or what a page does not share with its neighbour."""
+"""Main text of web pages: what a page does not share with its neighbours, and the article that it marks."""
 
 from __future__ import annotations
 
@@ -25,18 +25,19 @@ ASIDE_NAMES = set("nav navbar navigation menu breadcrumb breadcrumbs footer cont
                   "advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice notices "
                   "alert newsletter subscribe signup share sharing social comment comments reply replies discussion "
                   "related recommended popup modal search".split())
-MAIN = {"article", "main"}
+IN_MAIN, IN_ARTICLE = 1, 2
+MAIN = {"article": IN_ARTICLE, "main": IN_MAIN}
 BY_NAME, BY_TAG = 1, 2
 
 
 class PageBlocks(HTMLParser):
-    """Collects the blocks of a page in order, each with whether it lies in the marked article."""
+    """Collects the blocks of a page in order, each with the mark it lies in: 0, IN_MAIN or IN_ARTICLE."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, bool]] = []
+        self.blocks: list[tuple[str, int]] = []
         self.words: list[str] = []
-        self.open: list[tuple[str, int, bool]] = []  # tag, is aside (by its tag or by name), is in the article
+        self.open: list[tuple[str, int, int]] = []  # tag, is aside (by its tag or by name), mark
         self.has_article = False
         cut = html.rfind("<")
         if cut > html.rfind(">") and re.match(r"<[a-zA-Z/!?]", html[cut:cut + 2]):
@@ -48,7 +49,7 @@ class PageBlocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.words).split())
         if text:
-            self.blocks.append((text, bool(self.open) and self.open[-1][2]))
+            self.blocks.append((text, self.open[-1][2] if self.open else 0))
         self.words = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -63,7 +64,7 @@ class PageBlocks(HTMLParser):
             self.words.append(" ")
         if tag in VOID:
             return
-        aside, article = self.open[-1][1:] if self.open else (0, False)
+        aside, article = self.open[-1][1:] if self.open else (0, 0)
         values = {name: (value or "").lower() for name, value in attrs}
         names = set(" ".join(values.get(a, "") for a in ("class", "id", "role")).split())
         if (tag in ASIDE or "hidden" in values or values.get("aria-hidden") == "true"
@@ -75,7 +76,8 @@ class PageBlocks(HTMLParser):
             if aside == BY_NAME and not self.has_article:
                 aside = 0  # what holds the article is no side part, whatever its name; articles after it may be comments
             if not aside:
-                article = self.has_article = True
+                article = max(article, MAIN.get(tag, IN_MAIN))
+                self.has_article = True
         self.open.append((tag, aside, article))
 
     def handle_endtag(self, tag: str) -> None:
@@ -111,29 +113,60 @@ def common_lines(a: list[str], b: list[str]) -> list[bool]:
     return common_lines(a[:half], b[:cut]) + common_lines(a[half:], b[cut:])
 
 
-def unshared_text(lines: list[str], neighbour: list[str]) -> str:
-    """The lines that the neighbouring page lacks; all of them if the pages are copies."""
-    shared = common_lines(lines, neighbour)
-    return "\n".join(lines if all(shared) else [line for line, same in zip(lines, shared, strict=True) if not same])
+def shared_lines(a: list, b: list) -> list[bool]:
+    """``common_lines``, looking only at lines that occur in both."""
+    both = set(a) & set(b)
+    if not both:
+        return [False] * len(a)
+    same = iter(common_lines([x for x in a if x in both], [x for x in b if x in both]))
+    return [x in both and next(same) for x in a]
+
+
+def main_lines(lines: list, marks: list[int], has_article: bool, neighbours: list[list]) -> list[bool]:
+    """Which lines are main text: those that no neighbour has, and all of the innermost mark.
+
+    A neighbour that has every line is a copy and tells nothing. On a page with
+    a marked article, lines outside every mark are never main text.
+    """
+    shared = [False] * len(lines)
+    for other in neighbours:
+        same = shared_lines(lines, other)
+        if not all(same):
+            shared = [x or y for x, y in zip(shared, same, strict=True)]
+    article = max(marks, default=0)
+    return [mark == article > 0 or not site and (mark > 0 or not has_article)
+            for mark, site in zip(marks, shared, strict=True)]
 
 
 def _parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         pages = [PageBlocks(html or "") for html in batch["html"]]
         yield pd.DataFrame({
-            "page_id": batch["page_id"], "url": batch["url"],
-            "text": ["\n".join(t for t, main in p.blocks if main) if p.has_article else None for p in pages],
-            "lines": [None if p.has_article else [t for t, _ in p.blocks] for p in pages]})
+            "page_id": batch["page_id"], "url": batch["url"], "page": batch["page"],
+            "lines": [[text for text, _ in p.blocks] for p in pages],
+            "marks": [[mark for _, mark in p.blocks] for p in pages], "has_article": [p.has_article for p in pages]})
+
+
+def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = zip(batch["lines"], batch["marks"], batch["has_article"], batch["previous"], batch["next"], strict=True)
+        yield pd.DataFrame({"page": batch["page"], "kept": [
+            main_lines(list(lines), list(marks), has_article, [list(x) for x in near if x is not None])
+            for lines, marks, has_article, *near in rows]})
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
     """The main text of each page of ``page_id, url, html``.
 
-    A page that marks its article gives the article's blocks. Any other page is
-    compared with its nearest neighbour, the next page of its host in the order
-    of URL paths: lines that both have in the same order (a longest common
-    subsequence) belong to the site and are deleted. Menus, footers, adverts and
-    other parts that tags or class names give away are left out of both.
+    Every page is compared with its nearest neighbours, the pages of its host
+    before and after it in the order of URL paths: lines that both have in the
+    same order (a longest common subsequence) belong to the site and are
+    deleted. The article that a page marks is protected, so that text which
+    articles share stays. Menus, footers, adverts and other parts that tags or
+    class names give away are left out from the start.
+
+    Pages are compared by hashes of their lines, so that only these are sorted
+    and joined; texts are read again and moved once.
 
     Returns ``page_id, url, text, n_chars``, one row per row. White space in a
     block becomes one space and blocks are joined by line ends. Null or empty
@@ -141,28 +174,25 @@ def page_texts(pages: DataFrame) -> DataFrame:
     are kept; an empty table gives no rows; other columns are ignored.
     """
     ship_library(pages.sparkSession)
-    pages = pages.select("page_id", F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
+    pages = (pages.select("page_id", F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
+             .withColumn("page", F.unhex(F.md5(F.to_json(F.struct("page_id", "url", "html"))))))
     kind = pages.schema["page_id"].dataType.simpleString()
-    parsed = stored(pages.mapInPandas(_parsed, f"page_id {kind}, url string, text string, lines array<string>"), "parsed-pages")
-    loose = stored(parsed.where("text is null").drop("text")
-                   .withColumn("host", F.coalesce(F.lower(F.regexp_extract("url", r"^[^:/?#]+://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit("")))
-                   .withColumn("path", F.regexp_extract("url", r"^[^:/?#]+://[^/?#]*([^?#]*)", 1)), "pages")
-    placed = running_positions(loose, ["path", "url", "page_id"], ["host"], label="page-order")
-    after = placed.select("host", (F.col("position") - 1).alias("position"), F.col("lines").alias("next"))
-    before = placed.select("host", (F.col("position") + 1).alias("position"), F.col("lines").alias("previous"))
-    # Pages pair up as 0-1, 2-3, ...; an odd last page takes the one before it.
-    near = placed.join(after, ["host", "position"], "left").join(before, ["host", "position"], "left")
-    partner = F.when((F.col("position") % 2 == 0) & F.col("next").isNotNull(), F.col("next")).otherwise(F.col("previous"))
-
-    def differ(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = [unshared_text(list(a), [] if b is None else list(b))
-                     for a, b in zip(batch["lines"], batch["partner"], strict=True)]
-            yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts})
-
-    rest = (near.select("page_id", "url", "lines", F.when(F.col("host") != "", partner).alias("partner"))
-            .mapInPandas(differ, f"page_id {kind}, url string, text string"))
-    return (parsed.where("text is not null").drop("lines").unionByName(rest)
+    parsed = pages.mapInPandas(_parsed, f"page_id {kind}, url string, page binary, lines array<string>, "
+                                        "marks array<int>, has_article boolean")
+    host = F.lower(F.regexp_extract("url", r"^[^:/?#]+://(?:[^/?#@]*@)?([^/?#:]*)", 1))
+    # Rows that are equal in all columns are one page.
+    outlines = stored(parsed.select("page", F.coalesce(host, F.lit("")).alias("host"),
+                                    F.regexp_extract("url", r"^[^:/?#]+://[^/?#]*(.*)", 1).alias("path"),
+                                    F.transform("lines", lambda line: F.xxhash64(line)).alias("lines"), "marks", "has_article")
+                      .dropDuplicates(["page"]), "page-outlines")
+    placed = running_positions(outlines, ["path", "page"], ["host"], label="page-order")
+    beside = [placed.where("host != ''").select("host", (F.col("position") + step).alias("position"), F.col("lines").alias(name))
+              for name, step in (("previous", 1), ("next", -1))]
+    near = placed.join(beside[0], ["host", "position"], "left").join(beside[1], ["host", "position"], "left")
+    kept = stored(near.select("page", "lines", "marks", "has_article", "previous", "next")
+                  .mapInPandas(_compared, "page binary, kept array<boolean>"), "page-lines")
+    text = F.array_join(F.filter("lines", lambda line, k: F.get("kept", k)), "\n")
+    return (parsed.select("page_id", "url", "page", "lines").join(kept, "page").select("page_id", "url", text.alias("text"))
             .withColumn("n_chars", F.char_length("text").cast("long")))
 
 

@@ -31,6 +31,14 @@ def test_marked_articles_and_page_differences(spark):
     assert page_texts(pages.limit(0)).collect() == []
 
 
+def test_pages_with_an_article_are_compared_too(spark):
+    # Pages made up for the test: the site's lines stand within <main>, and both articles quote one line.
+    page = "<main><div>Read our paper</div><p>Lead {0}</p><article><p>text {0}</p><p>same quote</p></article><div>Write to us</div></main>"
+    pages = spark.createDataFrame([(k, f"http://a.b/{k}", page.format(k)) for k in (1, 1, 2, 3)], "page_id int, url string, html string")
+    found = sorted((r["page_id"], r["text"]) for r in page_texts(pages).collect())
+    assert found == [(k, f"Lead {k}\ntext {k}\nsame quote") for k in (1, 1, 2, 3)]
+
+
 @pytest.mark.parametrize("page", [
     "<body class='has-sidebar'><article><p>one<p>two</article><div class=comments><article>hi</article></div>",
     "<html class='no-js modal'><body class=modal><div class='share content'><article class='share-post'><p>one<p>two</article></div>",

@@ -10,11 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dataloom.session import new_run_dir
 
+# Bytes that a Python worker gets at once. Spark and the worker each hold such a batch, once per task.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHIPPED: set[str] = set()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Send this package to the executors, once per application, for the jobs that run Python there."""
+    """Send this package to the executors, once per application, for the jobs that run Python there.
+
+    The session's batches for Python are also limited to BATCH_BYTES, as a number
+    of rows does not bound the memory of texts. A limit that the user chose stays.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
     context = spark.sparkContext
     if context.applicationId not in _SHIPPED:
         package = Path(__file__).parents[1]

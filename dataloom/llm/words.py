@@ -13,8 +13,9 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-# Bytes of text handled at once; a longer text is handled alone, as a whole.
-BLOCK_BYTES = 2 << 20
+# Bytes of text handled at once; a longer text is handled alone, as a whole. The arrays
+# over a block take up to a hundred times its size, and a Python worker keeps that memory.
+BLOCK_BYTES = 256 << 10
 
 # Words are parted by the space and the bytes 9 to 13 (tab to carriage return).
 IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])

@@ -1,16 +1,20 @@
 """Pages, vectors, graph components and the search structures, against plain Python."""
 
 import collections
+import tracemalloc
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from dataloom.llm.components import components
-from dataloom.llm.near_dedup import bag_signatures, mixed
+from dataloom.llm.near_dedup import bag_signatures, mixed, shingle_counts
 from dataloom.llm.page_text import PageBlocks, common_lines, page_texts
+from dataloom.llm.tables import BATCH_BYTES, ship_library
 from dataloom.llm.vector_search import nearest_vectors
+from dataloom.llm.words import text_blocks
 
 
 def test_marked_articles_and_page_differences(spark):
@@ -113,3 +117,24 @@ def test_bag_signatures_estimate_weighted_jaccard():
     texts = np.r_[np.zeros((a > 0).sum(), int), np.ones((b > 0).sum(), int)]
     found = bag_signatures(texts, np.r_[names[a > 0], names[b > 0]], np.r_[a[a > 0], b[b > 0]], 2, 20000)
     assert abs((found[0] == found[1]).mean() - np.minimum(a, b).sum() / np.maximum(a, b).sum()) < 0.015
+
+
+def test_workers_get_texts_in_batches_of_few_bytes(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    ship_library(spark)
+    texts = spark.range(3000, numPartitions=1).select(F.repeat(F.lit("word "), 2000).alias("text"))
+    found = [r["size"] for r in texts.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) > 30_000_000 and max(found) < 1.1 * BATCH_BYTES
+
+
+def test_measuring_a_large_batch_takes_memory_for_a_block_only():
+    texts = pa.array([f"word{i} " * 500 for i in range(3000)])
+    tracemalloc.start()
+    for _, block in text_blocks(texts):
+        bag_signatures(*shingle_counts(block, 5), len(block), 252)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40_000_000

@@ -8,7 +8,7 @@ from html.parser import HTMLParser
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dataloom.llm.ranks import running_positions
@@ -28,6 +28,7 @@ ASIDE_NAMES = set("nav navbar navigation menu breadcrumb breadcrumbs footer cont
 IN_MAIN, IN_ARTICLE = 1, 2
 MAIN = {"article": IN_ARTICLE, "main": IN_MAIN}
 BY_NAME, BY_TAG = 1, 2
+STRETCH = 1000  # pages of a host that are compared in one group
 
 
 class PageBlocks(HTMLParser):
@@ -165,8 +166,9 @@ def page_texts(pages: DataFrame) -> DataFrame:
     articles share stays. Menus, footers, adverts and other parts that tags or
     class names give away are left out from the start.
 
-    Pages are compared by hashes of their lines, so that only these are sorted
-    and joined; texts are read again and moved once.
+    Pages are compared by hashes of their lines, so that only these are sorted;
+    texts are read again and moved once. What is kept of each page grows with
+    the table, so it is joined by sorting at any size and never broadcast.
 
     Returns ``page_id, url, text, n_chars``, one row per row. White space in a
     block becomes one space and blocks are joined by line ends. Null or empty
@@ -186,13 +188,17 @@ def page_texts(pages: DataFrame) -> DataFrame:
                                     F.transform("lines", lambda line: F.xxhash64(line)).alias("lines"), "marks", "has_article")
                       .dropDuplicates(["page"]), "page-outlines")
     placed = running_positions(outlines, ["path", "page"], ["host"], label="page-order")
-    beside = [placed.where("host != ''").select("host", (F.col("position") + step).alias("position"), F.col("lines").alias(name))
-              for name, step in (("previous", 1), ("next", -1))]
-    near = placed.join(beside[0], ["host", "position"], "left").join(beside[1], ["host", "position"], "left")
+    # Neighbours meet in stretches of a host's pages; a page at the end of one also goes to the next, as a neighbour only.
+    stretch = lambda step: F.floor((F.col("position") + step) / STRETCH)
+    spread = placed.withColumn("stretch", F.explode(F.array_distinct(F.array(*map(stretch, (-1, 0, 1))))))
+    order = Window.partitionBy("host", "stretch").orderBy("position")
+    beside = [F.when(F.col("host") != "", line.over(order)).alias(name)
+              for name, line in (("previous", F.lag("lines")), ("next", F.lead("lines")))]
+    near = spread.select("*", *beside).where(F.col("stretch") == stretch(0))
     kept = stored(near.select("page", "lines", "marks", "has_article", "previous", "next")
                   .mapInPandas(_compared, "page binary, kept array<boolean>"), "page-lines")
     text = F.array_join(F.filter("lines", lambda line, k: F.get("kept", k)), "\n")
-    return (parsed.select("page_id", "url", "page", "lines").join(kept, "page").select("page_id", "url", text.alias("text"))
+    return (parsed.select("page_id", "url", "page", "lines").join(kept.hint("merge"), "page").select("page_id", "url", text.alias("text"))
             .withColumn("n_chars", F.char_length("text").cast("long")))
 
 

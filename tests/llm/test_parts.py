@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from dataloom.llm import page_text
 from dataloom.llm.components import components
 from dataloom.llm.near_dedup import bag_signatures, mixed, shingle_counts
 from dataloom.llm.page_text import PageBlocks, common_lines, page_texts
@@ -43,6 +44,18 @@ def test_pages_with_an_article_are_compared_too(spark):
     assert found == [(k, f"Lead {k}\ntext {k}\nsame quote") for k in (1, 1, 2, 3)]
 
 
+def test_neighbours_meet_across_stretches_and_nothing_is_broadcast(spark, monkeypatch, capsys):
+    # Pages made up for the test: each shares one line with the page before it and one with the page after it.
+    monkeypatch.setattr(page_text, "STRETCH", 2)
+    rows = [(k, f"http://a.b/{k}", f"<p>both {k}<p>own {k}<p>both {k + 1}") for k in range(1, 8)]
+    found = page_texts(spark.createDataFrame(rows, "page_id int, url string, html string"))
+    assert {r["page_id"]: r["text"] for r in found.collect()} == {
+        k: "both 1\nown 1" if k == 1 else "own 7\nboth 8" if k == 7 else f"own {k}" for k in range(1, 8)}
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("page", [
     "<body class='has-sidebar'><article><p>one<p>two</article><div class=comments><article>hi</article></div>",
     "<html class='no-js modal'><body class=modal><div class='share content'><article class='share-post'><p>one<p>two</article></div>",

card_analytics_daily: store the feeds by day once, then read each day alone

Symptom: each of the 15 daily runs read the whole card, merchant and authorization feeds to use one day of them.
Evidence: the authorization feed has 1.26 million rows, but the job read 24.5 million; days are mixed in every file, so the filter on the day skipped nothing.
Fix: the feeds' rows are stored by arrival day once, in a folder that is deleted at the end; a run reads its own day and writes it without another shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1630 -> 1650 s, shuffle 9.45 -> 8.87 GB, spill 0.00 -> 0.00 GB, read 11.74 -> 2.97 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 847 -> 143 MB; at 6 GB of input CPU 6335 -> 6599 s, shuffle 61.77 -> 58.32 GB, spill 2.54 -> 0.00 GB, read 70.37 -> 17.97 GB, longest task 36 -> 36 s, peak JVM execution memory of a task 2835 -> 403 MB; with hot keys, at 1 GB of input CPU 1665 -> 1484 s, shuffle 9.06 -> 8.49 GB, spill 0.00 -> 0.00 GB, read 11.71 -> 2.96 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 709 -> 143 MB.

@@ -8,6 +8,7 @@ records its quality results. Keys are stored before anything is encrypted.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from dataloom import schemas
 from dataloom.operators.quality import run_suite, run_suite_on_dates
 from dataloom.plans import products, suites
 from dataloom.plans.calendar import AS_OF, WORKING_DATE, business_days, next_day
-from dataloom.sources.feeds import CodeTables, Feeds, read_table
+from dataloom.sources.feeds import CodeTables, Feeds, filed_by_day, read_table
 from dataloom.sources.tables import Warehouse
 
 
@@ -138,14 +139,16 @@ def run_auth_products_daily(spark: SparkSession, root: str, warehouse: Warehouse
 
 # ---------------------------------------------------------------- card analytics
 
-def card_analytics_day(warehouse: Warehouse, feeds: Feeds, mcc: DataFrame, codes: CodeTables, date: str) -> None:
+def card_analytics_day(warehouse: Warehouse, feeds: Feeds, mcc: DataFrame, codes: CodeTables, date: str,
+                       gather: bool = True) -> None:
     """Write the day's cards, merchants and authorizations, then the nested transaction product.
 
     The transaction joins see every card and merchant partition written so far.
+    ``gather=False`` is for feeds stored by day (see ``Warehouse``).
     """
-    warehouse.write(products.cc_customer_data(feeds.cards, date), "cc_customer_data", schemas.CC_CUSTOMER_DATA)
-    warehouse.write(products.core_merchants(feeds.merchants, mcc, date), "core_merchants", schemas.CORE_MERCHANTS)
-    warehouse.write(products.auth_table(feeds.auths, codes, date), "auth_table", schemas.AUTH_TABLE)
+    warehouse.write(products.cc_customer_data(feeds.cards, date), "cc_customer_data", schemas.CC_CUSTOMER_DATA, gather=gather)
+    warehouse.write(products.core_merchants(feeds.merchants, mcc, date), "core_merchants", schemas.CORE_MERCHANTS, gather=gather)
+    warehouse.write(products.auth_table(feeds.auths, codes, date), "auth_table", schemas.AUTH_TABLE, gather=gather)
     day = F.col("ingest_date") == F.lit(date).cast("date")
     auths = warehouse.read("auth_table", schemas.AUTH_TABLE).where(day)
     cards = warehouse.read("cc_customer_data", schemas.CC_CUSTOMER_DATA)
@@ -158,6 +161,11 @@ def run_card_analytics_daily(spark: SparkSession, root: str, warehouse: Warehous
     """The card analytics job for every business day and a rerun; rows per transaction partition."""
     wh = warehouse or Warehouse.for_run(spark, "card_analytics_daily")
     feeds, mcc, codes = Feeds.read(spark, root), read_table(spark, root, "mcc_codes"), CodeTables.read(spark, root)
-    for date in schedule():
-        card_analytics_day(wh, feeds, mcc, codes, date)
+    days = schedule()
+    with Warehouse.scratch(spark, "feeds_by_day") as stage:
+        by_day = replace(feeds, cards=filed_by_day(stage, feeds.cards, "cards", days),
+                         merchants=filed_by_day(stage, feeds.merchants, "merchants", days),
+                         auths=filed_by_day(stage, feeds.auths, "auths", days))
+        for date in days:
+            card_analytics_day(wh, by_day, mcc, codes, date, gather=False)
     return wh.partition_counts("credit_card_transaction_data", schemas.CREDIT_CARD_TRANSACTION_DATA)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dataloom.sources.tables import Warehouse
 
 FEEDS = ("raw_customers", "raw_cards", "raw_merchants", "raw_auths")
 CODE_TABLES = ("card_read_types", "trans_types", "payment_methods", "swipe_codes")
@@ -50,6 +54,19 @@ class CodeTables:
         return cls(*(read_table(spark, root, n) for n in CODE_TABLES))
 
 
+def filed_by_day(warehouse: Warehouse, feed: DataFrame, name: str, days: Sequence[str]) -> DataFrame:
+    """The feed's rows of ``days``, stored by arrival day (``dt``), so that a run on one day reads only that day.
+
+    A feed that is already stored in folders by ``dt`` is returned as it is.
+    """
+    files = feed.inputFiles()
+    if files and all("/dt=" in f for f in files):
+        return feed
+    ddl = feed.schema.toDDL()
+    warehouse.write(feed.where(F.col("dt").isin(sorted(set(days)))), name, ddl, partition_by=("dt",))
+    return warehouse.read(name, ddl)
+
+
 def scan_partitioned(spark: SparkSession, path: str, ddl: str, fmt: str = "parquet") -> DataFrame:
     """A folder partitioned as ``<key>=<value>/`` with partition values as declared in ``ddl``.
 

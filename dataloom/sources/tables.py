@@ -5,7 +5,8 @@ append, read back with the declared types, and expire old partitions.
 from __future__ import annotations
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from dataloom.session import new_run_dir, setting
 WRITE_MODES = ("replace", "append")
 RETENTION = "retention"
 RETENTION_DDL = "table_name string, date_column string, cutoff date"
-WRITE_TASK_BYTES = 16 << 20  # shuffled bytes that one task writes
+WRITE_TASK_BYTES = 16 << 20  # bytes, shuffled or read from files, that one task writes
 
 
 class Warehouse:
@@ -28,7 +29,8 @@ class Warehouse:
     rerunning a day does not duplicate it; ``mode="append"`` adds rows.
     Rows are gathered by partition before they are written, so that a day has a
     few files of good size; a day of more than ``WRITE_TASK_BYTES`` is written
-    by several tasks at once.
+    by several tasks at once. ``gather=False`` saves that shuffle for the rows of
+    one day that come from a table stored by day.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -43,6 +45,17 @@ class Warehouse:
         """A new warehouse under the cluster's shared folder."""
         return cls(spark, new_run_dir(spark, label))
 
+    @classmethod
+    @contextmanager
+    def scratch(cls, spark: SparkSession, label: str) -> Iterator[Warehouse]:
+        """A new warehouse for tables that only one job needs; its folder is deleted when the block ends."""
+        warehouse = cls.for_run(spark, label)
+        try:
+            yield warehouse
+        finally:
+            path, fs = warehouse._fs_path(warehouse.root)
+            fs.delete(path, True)
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -74,18 +87,25 @@ class Warehouse:
         return self.path(name)
 
     def write(self, df: DataFrame, name: str, ddl: str, mode: str = "replace",
-              partition_by: Sequence[str] = ("ingest_date",)) -> None:
+              partition_by: Sequence[str] = ("ingest_date",), gather: bool = True) -> None:
         """Write ``df`` into the table, coerced to its declared types."""
         if mode not in WRITE_MODES:
             raise ValueError(f"mode must be one of {WRITE_MODES}")
         self.ensure(name, ddl, partition_by)
         rows = conform(df, struct_of(self.spark, ddl))
-        writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+        task_sizes = ["spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+        if gather:
+            rows = rows.hint("rebalance", *partition_by)
+        else:
+            task_sizes.append("spark.sql.files.maxPartitionBytes")
+        writer = rows.write.partitionBy(*partition_by)
         if mode == "replace":
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         else:
             writer = writer.mode("append")
-        with setting(self.spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", str(WRITE_TASK_BYTES)):
+        with ExitStack() as held:
+            for key in task_sizes:
+                held.enter_context(setting(self.spark, key, str(WRITE_TASK_BYTES)))
             writer.parquet(self.path(name))
         self._known.add(name)
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from dataloom.operators.quality import not_blank, not_null, run_suite, valid_email
 from dataloom.operators.joins import duplicate_rows, mark_membership, orphan_rows
-from dataloom.plans import products
-from dataloom.sources.feeds import CodeTables, read_table
+from dataloom.plans import jobs, products
+from dataloom.sources.feeds import CodeTables, filed_by_day, read_table
+from dataloom.sources.tables import Warehouse
 
 from .conftest import SMALL
 
@@ -39,6 +40,32 @@ def test_daily_product_reads_one_partition_of_a_day_partitioned_feed(spark):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_card_analytics_runs_read_only_their_day(spark, monkeypatch):
+    plans = []
+
+    def day_plans(warehouse, feeds, mcc, codes, date, **_):
+        plans.extend(plan_of(feed.where(F.col("dt") == date)) for feed in (feeds.cards, feeds.merchants, feeds.auths))
+
+    monkeypatch.setattr(jobs, "schedule", lambda: ["2024-03-13", "2024-03-14"])
+    monkeypatch.setattr(jobs, "card_analytics_day", day_plans)
+    jobs.run_card_analytics_daily(spark, SMALL)
+    assert len(plans) == 6 and all("PartitionFilters: [isnotnull(dt" in p for p in plans)
+
+
+def test_filed_feed_keeps_every_row_of_its_days(spark):
+    rows = [("a", 1.5, "2024-03-01"), ("a", 1.5, "2024-03-01"), (None, None, "2024-03-02"), ("", float("nan"), "2024-03-02"),
+            ("b", 2.0, None), ("c", 3.0, "no day"), ("d", 4.0, "2024-03-03")]
+    feed = spark.createDataFrame(rows, "`odd name` string, amount double, dt string")
+    with Warehouse.scratch(spark, "feeds_by_day") as stage:
+        filed = filed_by_day(stage, feed, "feed", ["2024-03-01", "2024-03-02", "2024-03-02"])
+        assert filed.dtypes == feed.dtypes
+        assert sorted(map(str, filed.collect())) == sorted(map(str, feed.limit(4).collect()))
+        assert filed_by_day(stage, filed, "again", ["2024-03-01"]) is filed
+        folder, fs = stage._fs_path(stage.root)
+        assert fs.exists(folder)
+    assert not fs.exists(folder)
+
+
 def test_columns_are_pruned_at_the_scan(spark):
     plan = plan_of(products.cc_customer_data(read_table(spark, SMALL, "raw_cards")).select("token"))
     assert "ReadSchema: struct<token:string,dt:string>" in plan

auth_products_daily: store the feed by day once, then read each day alone

Symptom: each of the 15 daily runs read the whole authorization feed to use one day of it.
Evidence: the job read 20.2 million rows of a feed of 1.26 million, and these scans took 49 of 69 s of task time.
Fix: the feed's rows are stored by arrival day once, in a folder that is deleted at the end; a run reads its own day and writes it without another shuffle. Tables are written with a few open files per task instead of a sort, so that storing many days takes no more memory.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 700 -> 663 s, shuffle 2.03 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 9.65 -> 1.52 GB, longest task 4 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2122 -> 2246 s, shuffle 12.20 -> 8.81 GB, spill 0.00 -> 0.00 GB, read 57.85 -> 9.21 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 742 -> 625 s, shuffle 2.01 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 9.63 -> 1.51 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -129,8 +129,11 @@ def run_auth_products_daily(spark: SparkSession, root: str, warehouse: Warehouse
     """auth_table for every business day (late events filed under their arrival day), with a rerun."""
     wh = warehouse or Warehouse.for_run(spark, "auth_products_daily")
     auths, codes = read_table(spark, root, "raw_auths"), CodeTables.read(spark, root)
-    for date in schedule():
-        wh.write(products.auth_table(auths, codes, date), "auth_table", schemas.AUTH_TABLE)
+    days = schedule()
+    with Warehouse.scratch(spark, "feeds_by_day") as stage:
+        by_day = filed_by_day(stage, auths, "auths", days)
+        for date in days:
+            wh.write(products.auth_table(by_day, codes, date), "auth_table", schemas.AUTH_TABLE, gather=False)
     decoded = F.col("card_read_type").isNotNull() & F.col("trans_type").isNotNull() \
         & F.col("payment_method").isNotNull() & F.col("swipe_code").isNotNull()
     return wh.read("auth_table", schemas.AUTH_TABLE).groupBy("ingest_date").agg(

@@ -19,6 +19,7 @@ WRITE_MODES = ("replace", "append")
 RETENTION = "retention"
 RETENTION_DDL = "table_name string, date_column string, cutoff date"
 WRITE_TASK_BYTES = 16 << 20  # bytes, shuffled or read from files, that one task writes
+OPEN_FILES = 16  # partitions that one task writes side by side; rows of more are sorted first
 
 
 class Warehouse:
@@ -93,19 +94,20 @@ class Warehouse:
             raise ValueError(f"mode must be one of {WRITE_MODES}")
         self.ensure(name, ddl, partition_by)
         rows = conform(df, struct_of(self.spark, ddl))
-        task_sizes = ["spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+        settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": WRITE_TASK_BYTES,
+                    "spark.sql.maxConcurrentOutputFileWriters": OPEN_FILES}
         if gather:
             rows = rows.hint("rebalance", *partition_by)
         else:
-            task_sizes.append("spark.sql.files.maxPartitionBytes")
+            settings["spark.sql.files.maxPartitionBytes"] = WRITE_TASK_BYTES
         writer = rows.write.partitionBy(*partition_by)
         if mode == "replace":
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         else:
             writer = writer.mode("append")
         with ExitStack() as held:
-            for key in task_sizes:
-                held.enter_context(setting(self.spark, key, str(WRITE_TASK_BYTES)))
+            for key, value in settings.items():
+                held.enter_context(setting(self.spark, key, str(value)))
             writer.parquet(self.path(name))
         self._known.add(name)
 

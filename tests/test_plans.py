@@ -52,6 +52,19 @@ def test_card_analytics_runs_read_only_their_day(spark, monkeypatch):
     assert len(plans) == 6 and all("PartitionFilters: [isnotnull(dt" in p for p in plans)
 
 
+def test_authorization_runs_read_only_their_day(spark, monkeypatch):
+    plans, auth_table = [], products.auth_table
+
+    def planned(auths, codes, date):
+        plans.append(plan_of(day := auth_table(auths, codes, date)))
+        return day
+
+    monkeypatch.setattr(jobs, "schedule", lambda: ["2024-03-13", "2024-03-14"])
+    monkeypatch.setattr(products, "auth_table", planned)
+    assert jobs.run_auth_products_daily(spark, SMALL).count() == 2
+    assert len(plans) == 2 and all("PartitionFilters: [isnotnull(dt" in p for p in plans)
+
+
 def test_filed_feed_keeps_every_row_of_its_days(spark):
     rows = [("a", 1.5, "2024-03-01"), ("a", 1.5, "2024-03-01"), (None, None, "2024-03-02"), ("", float("nan"), "2024-03-02"),
             ("b", 2.0, None), ("c", 3.0, "no day"), ("d", 4.0, "2024-03-03")]

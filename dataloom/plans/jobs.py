customer_products_daily: store the feeds by day once, then read each day alone

Symptom: each of the 15 daily runs read the whole customer feed twice and the whole card feed once to use one day of them.
Evidence: the job read 6.3 million rows of two feeds that hold 0.24 million.
Fix: the feeds' rows are stored by arrival day once, in a folder that is deleted at the end; a run reads its own day. Customers and cards are written without another shuffle. The raw checks still count the whole feed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1222 -> 1050 s, shuffle 2.78 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 0.74 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 3665 -> 3210 s, shuffle 16.42 -> 16.28 GB, spill 0.00 -> 0.00 GB, read 23.82 -> 4.48 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 1 GB of input CPU 1210 -> 1052 s, shuffle 2.81 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 0.74 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -42,12 +42,12 @@ def _counts(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
 def customer_day(warehouse: Warehouse, customers: DataFrame, cards: DataFrame, date: str, reports: DataFrame) -> None:
     """One day of the customer job: raw suite (recorded, never blocking), then the four products.
 
-    ``reports`` holds the raw suite's summary as of the day after ``date``.
+    The feeds are stored by day. ``reports`` holds the raw suite's summary as of the day after ``date``.
     """
     suites.record(warehouse, reports.where(F.col("as_of") == next_day(date)), "customers_data")
-    warehouse.write(products.customer_data(customers, date), "customer_data", schemas.CUSTOMER_DATA)
+    warehouse.write(products.customer_data(customers, date), "customer_data", schemas.CUSTOMER_DATA, gather=False)
     products.build_tokenized_customers(warehouse, customers, date)
-    warehouse.write(products.cc_customer_data(cards, date), "cc_customer_data", schemas.CC_CUSTOMER_DATA)
+    warehouse.write(products.cc_customer_data(cards, date), "cc_customer_data", schemas.CC_CUSTOMER_DATA, gather=False)
 
 
 def run_customer_products_daily(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -57,8 +57,11 @@ def run_customer_products_daily(spark: SparkSession, root: str, warehouse: Wareh
     days = schedule()
     # Every run checks the same feed, so its rows are counted once for all runs.
     reports = run_suite_on_dates(customers, suites.customer_raw_checks(), sorted({next_day(d) for d in days})).persist()
-    for date in days:
-        customer_day(wh, customers, cards, date, reports)
+    with Warehouse.scratch(spark, "feeds_by_day") as stage:
+        customers_by_day = filed_by_day(stage, customers, "customers", days)
+        cards_by_day = filed_by_day(stage, cards, "cards", days)
+        for date in days:
+            customer_day(wh, customers_by_day, cards_by_day, date, reports)
     reports.unpersist()
     return _counts(wh, ["customer_data", "customer_keysets", "tokenized_customer_data", "cc_customer_data"])
 

@@ -52,6 +52,18 @@ def test_card_analytics_runs_read_only_their_day(spark, monkeypatch):
     assert len(plans) == 6 and all("PartitionFilters: [isnotnull(dt" in p for p in plans)
 
 
+def test_customer_runs_read_only_their_day(spark, monkeypatch):
+    plans = []
+
+    def day_plans(warehouse, customers, cards, date, reports):
+        plans.extend(plan_of(feed.where(F.col("dt") == date)) for feed in (customers, cards))
+
+    monkeypatch.setattr(jobs, "schedule", lambda: ["2024-03-13", "2024-03-14"])
+    monkeypatch.setattr(jobs, "customer_day", day_plans)
+    jobs.run_customer_products_daily(spark, SMALL)
+    assert len(plans) == 4 and all("PartitionFilters: [isnotnull(dt" in p for p in plans)
+
+
 def test_authorization_runs_read_only_their_day(spark, monkeypatch):
     plans, auth_table = [], products.auth_table
 
